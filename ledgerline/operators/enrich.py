@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.prompt import SYSTEM_MESSAGE, description_of, render_prompt
+from ledgerline.session import ship_code_by_value
 
 #: Answer stored when every attempt was rate-limited.
 RATE_LIMIT_ANSWER = "Error: Rate limit exceeded"
@@ -79,6 +80,7 @@ def tag_descriptions(descriptions: DataFrame, complete: Completion, partitions:
     repartition keeps adaptive execution from merging the (small) input into
     a single task.
     """
+    ship_code_by_value()
     work = descriptions.select("description", render_prompt("description").alias("prompt")).repartition(partitions)
     return work.mapInPandas(_tag_batches(complete, threads, sleep), TAG_SCHEMA)
 

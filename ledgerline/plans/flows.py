@@ -172,3 +172,36 @@ def import_file_set(store: LoadStore, files: DataFrame, records: DataFrame, pref
                 .withColumn("source_file", F.col("file_name"))
         store.write(load, table, parsed.select(*[n for n, _ in TABLE_COLUMNS[table]]))
     return load, report
+
+
+def retry_rate_limited_tags(store: LoadStore, complete: enrich.Completion, max_rounds: int = 3,
+                            table: str = "product_data_enriched", tag_partitions: int = 1, tag_threads: int = 4,
+                            sleep=None) -> list[tuple[int, int]]:
+    """Re-tag, in rounds, the descriptions whose stored tags are rate-limit errors.
+
+    Each round tags the pending distinct descriptions once, writes the
+    updated table as a new version and publishes it; it stops when none
+    remain or after ``max_rounds``.  Returns (round, pending descriptions)
+    for every round run.
+    """
+    rounds = []
+    for number in range(1, max_rounds + 1):
+        current = store.read(table)
+        pending = current.where(F.col("llm_tags") == F.lit(enrich.RATE_LIMIT_ANSWER)).select("description") \
+            .distinct()
+        waiting = pending.count()
+        if waiting == 0:
+            break
+        rounds.append((number, waiting))
+        kwargs = {"sleep": sleep} if sleep else {}
+        load = store.begin()
+        store.write(load, "_retry_tags", enrich.tag_descriptions(pending, complete, tag_partitions, tag_threads,
+                                                                 **kwargs))
+        fresh = store.read_load("_retry_tags", load.load_id).withColumnRenamed("llm_tags", "_fresh")
+        updated = current.join(fresh, "description", "left").select(
+            *[c for c in current.columns if c != "llm_tags"],
+            F.coalesce("_fresh", "llm_tags").alias("llm_tags")).select(*current.columns)
+        store.write(load, table, updated)
+        load.row_counts.pop("_retry_tags")
+        store.publish(load)
+    return rounds

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.prompt import PROMPT_HEAD, PROMPT_TAIL
 from ledgerline.operators import enrich, marts
 from ledgerline.plans import flows, models
 from ledgerline.plans.loads import LoadError, LoadStore
@@ -237,3 +238,82 @@ def import_file_set(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "import_file_set")
     _, report = flows.import_file_set(store, *_landing(spark, root))
     return spark.createDataFrame(report, flows.IMPORT_REPORT_SCHEMA)
+
+
+def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Infer a definition for the latest file of each table and store it, replacing earlier ones."""
+    store = _store(spark, "infer_csv_schema")
+    store.ensure_namespace()
+    definitions = landing.infer_schema(*_landing(spark, root))
+    return models.materialize_replace(store, "table_definitions", definitions)
+
+
+# Reference SQL (DuckDB) for the load jobs, over the input tables.
+
+_GATE_COUNTS = """(SELECT count(*) FILTER (WHERE line_total IS NULL) AS v0,
+        count(*) - count(DISTINCT transaction_line_item_id) AS v1 FROM transaction_line_item)"""
+
+RAW_TO_STAGING_SQL = f"""
+WITH c AS {_GATE_COUNTS}
+SELECT 'transaction_line_item' AS table_name, check_name, column_name, violations::BIGINT AS violations,
+       violations = 0 AS passed,
+       CASE WHEN (SELECT v0 = 0 AND v1 = 0 FROM c) THEN 'published' ELSE 'rejected' END AS load_status
+FROM (SELECT 'no_nulls' AS check_name, 'line_total' AS column_name, v0 AS violations FROM c
+      UNION ALL SELECT 'unique', 'transaction_line_item_id', v1 FROM c)
+"""
+
+SALES_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}" for t in SALES_TABLES)
+
+END_TO_END_SQL = f"WITH c AS {_GATE_COUNTS} SELECT * FROM ({marts.TOP_SELLING_SUPPLIERS_SQL}) " \
+                 "WHERE (SELECT v0 = 0 AND v1 = 0 FROM c)"
+
+INSPECT_REJECTED_LOAD_SQL = f"""
+WITH c AS {_GATE_COUNTS},
+ids AS (SELECT transaction_line_item_id, count(*) AS n FROM transaction_line_item
+        WHERE transaction_line_item_id IS NOT NULL GROUP BY 1)
+SELECT t.transaction_line_item_id, t.customer_product_id, t.line_total, t.received_at, t.source_file,
+       CASE WHEN t.line_total IS NULL THEN 'no_nulls' ELSE 'unique' END AS failed_check
+FROM transaction_line_item t LEFT JOIN ids USING (transaction_line_item_id)
+WHERE (t.line_total IS NULL OR t.transaction_line_item_id IS NULL OR ids.n > 1)
+  AND NOT (SELECT v0 = 0 AND v1 = 0 FROM c)
+"""
+
+QUERY_LOAD_SQL = """
+SELECT a.segment, count(*)::BIGINT AS line_count, sum(t.line_total)::DECIMAL(28,4) AS total_revenue
+FROM transaction_line_item t JOIN (SELECT DISTINCT account_id, segment FROM account) a
+  ON t.account_id = a.account_id
+GROUP BY a.segment
+"""
+
+APPLY_MODEL_SQL = f"SELECT * FROM ({marts.TOP_SELLING_PRODUCTS_SQL}) WHERE category_name = 'Retail'"
+
+_PATTERN = "demo-feed-[0-9]{4}-[0-9]{2}-[0-9]{2}-(.*?)[.]csv"
+
+ROUTE_FILES_SQL = f"""
+SELECT path, file_name, nullif(regexp_extract(file_name, '{_PATTERN}', 1), '') AS table_name,
+       nullif(regexp_extract(file_name, '{_PATTERN}', 1), '') IS NOT NULL AS routable
+FROM landing_files
+"""
+
+LATEST_FILE_PER_TABLE_SQL = f"""
+WITH r AS (SELECT path, list_position, nullif(regexp_extract(file_name, '{_PATTERN}', 1), '') AS table_name
+           FROM landing_files)
+SELECT table_name, arg_max(path, list_position) AS path, max(list_position)::BIGINT AS list_position,
+       count(*)::BIGINT AS files_seen
+FROM r WHERE table_name IS NOT NULL GROUP BY table_name
+"""
+
+DISTINCT_DESCRIPTIONS_SQL = """
+SELECT description, count(*)::BIGINT AS product_rows FROM product_data
+WHERE description IS NOT NULL GROUP BY description
+"""
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+RENDER_PROMPT_SQL = (
+    f"SELECT DISTINCT description, {_sql_text(PROMPT_HEAD)} || description || {_sql_text(PROMPT_TAIL)} AS prompt "
+    "FROM product_data WHERE description IS NOT NULL")

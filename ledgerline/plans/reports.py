@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import analytics, audit, marts, quality
+from ledgerline.operators import analytics, approx, audit, classify, marts, quality
 from ledgerline.sources.tables import INPUT_COLUMNS, INPUT_TABLES, read_table, read_tables
 
 
@@ -201,3 +201,17 @@ REPEATED_ROWS_REPORT_SQL = " UNION ALL ".join(
     for t in INPUT_TABLES)
 
 SCAN_TABLE_SQL = "SELECT customer_product_id, sku, description FROM product_data"
+
+
+# Estimates and predictions.
+
+def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_revenue_quantiles(_items(spark, root), _products(spark, root))
+
+
+def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_buyers(_items(spark, root))
+
+
+def classify_missing_categories(spark: SparkSession, root: str) -> DataFrame:
+    return classify.classify_missing_categories(_products(spark, root), read_table(spark, root, "product_category"))

@@ -73,3 +73,16 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(WORK_DIR_CONF, None) or ensure_checkpoint_dir(spark).rstrip("/") + "/ledgerline"
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    Executors then need no installed copy of the package for the few steps
+    that run Python code in tasks (model calls).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
