@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 #: Quantile sketch accuracy: rank error at most n / ACCURACY (0.01 % of n).
 QUANTILE_ACCURACY = 10_000
-#: HyperLogLog++ relative standard deviation for distinct buyers (2 %).
-BUYERS_RSD = 0.02
+#: HyperLogLog sketch size for distinct buyers: 2^12 buckets, about 1.6 %
+#: relative error; small groups stay in the sketch's exact list mode.
+BUYERS_LG_K = 12
 
 
 def approx_revenue_quantiles(items: DataFrame, products: DataFrame,
@@ -36,4 +37,4 @@ def approx_distinct_buyers(items: DataFrame) -> DataFrame:
     """Exact lines and an estimated number of distinct buying accounts per product id."""
     return items.groupBy("customer_product_id").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("account_id", BUYERS_RSD).cast("double").alias("buyers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", BUYERS_LG_K)).cast("double").alias("buyers_estimate"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.prompt import PROMPT_HEAD, PROMPT_TAIL
-from ledgerline.operators import enrich, marts
+from ledgerline.operators import enrich, marts, quality
 from ledgerline.plans import flows, models
 from ledgerline.plans.loads import LoadError, LoadStore
 from ledgerline.session import work_dir
@@ -317,3 +317,15 @@ def _sql_text(text: str) -> str:
 RENDER_PROMPT_SQL = (
     f"SELECT DISTINCT description, {_sql_text(PROMPT_HEAD)} || description || {_sql_text(PROMPT_TAIL)} AS prompt "
     "FROM product_data WHERE description IS NOT NULL")
+
+
+def quarantine_line_items(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean line items and the quarantined rows as two tables; return the quarantine."""
+    store = _store(spark, "quarantine_line_items")
+    store.ensure_namespace()
+    clean, quarantine = quality.quarantine_line_items(read_table(spark, root, "transaction_line_item"))
+    load = store.begin()
+    store.write(load, "transaction_line_item_clean", clean)
+    store.write(load, "transaction_line_item_quarantine", quarantine)
+    store.publish(load)
+    return store.read("transaction_line_item_quarantine")

@@ -155,11 +155,20 @@ class LoadStore:
             raise LoadError(f"table {table!r} has no published load in namespace {self.namespace!r}")
         return self.read_load(table, current[table][0])
 
+    def staged_tables(self, load_id: str) -> list[str]:
+        """Tables written under ``load_id``, logged or not (a listing of the namespace folder)."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.base}/*/load_id={load_id}")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern) or []
+        return sorted(status.getPath().getParent().getName() for status in found)
+
     def tables(self, load_id: str | None = None) -> dict[str, DataFrame]:
-        """Every table of one load (any status), or every current published table."""
+        """Every table of one load (staged, published or rejected), or every current published table."""
         if load_id is None:
             return {t: self.read_load(t, lid) for t, (lid, _) in self.current().items()}
-        return {t: self.read_load(t, load_id) for t in self.load_tables(load_id)}
+        names = self.load_tables(load_id) or self.staged_tables(load_id)
+        return {t: self.read_load(t, load_id) for t in names if not t.startswith("_")}
 
     def query(self, sql: str, load_id: str | None = None, **frames: DataFrame) -> DataFrame:
         """Run SQL over one load's tables (or the current published ones).
