@@ -34,6 +34,24 @@ def revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_department(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Pairs, units and revenue per department of the category table.
+
+    Categories are matched by exact name; catalog categories the table does
+    not list (other case, padding, null) form the null department.
+    ``category_count`` counts the distinct catalog category values behind each
+    department's revenue.
+    """
+    per_category = revenue_by_category(items, products)
+    departments = categories.groupBy("category_name").agg(F.min("department").alias("department"))
+    return per_category.join(departments, "category_name", "left").groupBy("department").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("total_units_sold").alias("total_units_sold"),
+        F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
+        F.count(F.lit(1)).alias("category_count"),
+    )
+
+
 def top_products_per_category(totals: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest-revenue product totals in each category.
 
@@ -129,6 +147,15 @@ SELECT p.category_name, count(*)::BIGINT AS line_count, sum(t.order_quantity)::B
 {_PAIRS} GROUP BY p.category_name
 """
 
+REVENUE_BY_DEPARTMENT_SQL = f"""
+WITH d AS (SELECT category_name, min(department) AS department FROM product_category GROUP BY 1)
+SELECT d.department, count(*)::BIGINT AS line_count, sum(t.order_quantity)::BIGINT AS total_units_sold,
+       sum(t.line_total)::DECIMAL(28,4) AS total_revenue, count(DISTINCT p.category_name)::BIGINT
+         + max(CASE WHEN p.category_name IS NULL THEN 1 ELSE 0 END)::BIGINT AS category_count
+{_PAIRS} LEFT JOIN d ON p.category_name = d.category_name
+GROUP BY d.department
+"""
+
 TOP_PRODUCTS_PER_CATEGORY_SQL = """
 WITH ps AS (
   SELECT t.customer_product_id, p.product_name, p.sku, p.category_name,

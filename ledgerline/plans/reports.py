@@ -73,6 +73,11 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_by_category(_items(spark, root), _products(spark, root))
 
 
+def revenue_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_by_department(_items(spark, root), _products(spark, root),
+                                           read_table(spark, root, "product_category"))
+
+
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     return analytics.top_products_per_category(product_totals(spark, root), 3)
 
