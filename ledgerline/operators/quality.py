@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import TOTAL
+from ledgerline.session import reliable_checkpoint
 
 LINE_ID = "transaction_line_item_id"
 
@@ -56,7 +57,7 @@ def repeated_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 QUARANTINE_COLUMNS = [LINE_ID, "line_total", "received_at", "source_file", "reason"]
 
 
-def quarantine_line_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine_line_items(items: DataFrame, share_distinct_rows: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split line items into (clean, quarantine).
 
     Reasons, in order: 'null_line_total', then 'null_id', then
@@ -64,12 +65,18 @@ def quarantine_line_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows.  Exact repeats of a clean row collapse into one clean row; the
     quarantine keeps every quarantined input row.  The clean table passes the
     load gate by construction.
+
+    Both outputs start from the distinct rows (a shuffle of every row by the
+    whole row).  With ``share_distinct_rows`` that step is written once to the
+    reliable checkpoint folder, so writing both outputs shuffles it once.
     """
     null_total = items.where(F.col("line_total").isNull()).withColumn("reason", F.lit("null_line_total"))
     null_id = items.where(F.col("line_total").isNotNull() & F.col(LINE_ID).isNull()) \
         .withColumn("reason", F.lit("null_id"))
     rest = items.where(F.col("line_total").isNotNull() & F.col(LINE_ID).isNotNull())
     distinct_rest = rest.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_n"))
+    if share_distinct_rows:
+        distinct_rest = reliable_checkpoint(distinct_rest)
     per_id = distinct_rest.groupBy(LINE_ID).agg(F.count(F.lit(1)).alias("_versions"))
     conflicted = per_id.where(F.col("_versions") >= 2).select(LINE_ID)
     conflicting = rest.join(conflicted, LINE_ID, "left_semi").withColumn("reason", F.lit("conflicting_id"))

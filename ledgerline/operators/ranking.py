@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import reliable_checkpoint
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -24,8 +24,7 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Dat
     ``order`` must be a total order (ties broken down to the row), so ranks
     are distinct and cover 1 to the row count.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    sorted_rows = df.orderBy(*order).checkpoint(eager=True)
+    sorted_rows = reliable_checkpoint(df.orderBy(*order))
     tagged = sorted_rows.select(
         "*",
         F.spark_partition_id().alias("_part"),

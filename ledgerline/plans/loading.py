@@ -323,7 +323,8 @@ def quarantine_line_items(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean line items and the quarantined rows as two tables; return the quarantine."""
     store = _store(spark, "quarantine_line_items")
     store.ensure_namespace()
-    clean, quarantine = quality.quarantine_line_items(read_table(spark, root, "transaction_line_item"))
+    clean, quarantine = quality.quarantine_line_items(read_table(spark, root, "transaction_line_item"),
+                                                      share_distinct_rows=True)
     load = store.begin()
     store.write(load, "transaction_line_item_clean", clean)
     store.write(load, "transaction_line_item_quarantine", quarantine)

@@ -25,7 +25,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = ("seq bigint, load_id string, table_name string, status string, row_count bigint, "
@@ -76,10 +77,15 @@ class LoadStore:
         return Load(load_id or new_load_id())
 
     def write(self, load: Load, table: str, df: DataFrame) -> int:
-        """Write one table of ``load`` as new files (refusing to overwrite) and count its rows."""
+        """Write one table of ``load`` as new files (refusing to overwrite) and count its rows.
+
+        Rows are counted while they are written (an observed metric of the
+        write job), so no second pass over the table is needed.
+        """
         path = self.table_dir(table, load.load_id)
-        df.write.mode("errorifexists").parquet(path)
-        load.row_counts[table] = self.spark.read.parquet(path).count()
+        observed = Observation(f"rows_{table}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        load.row_counts[table] = int(observed.get["rows"])
         return load.row_counts[table]
 
     def stage(self, tables: dict[str, DataFrame], load_id: str | None = None, on_step=None) -> Load:

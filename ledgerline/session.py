@@ -86,3 +86,21 @@ def ship_code_by_value() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
+def reliable_checkpoint(df):
+    """Write ``df`` to the shared checkpoint folder and return the checkpointed DataFrame.
+
+    The rows are kept (memory, then disk) while the checkpoint is written, so
+    the plan runs once instead of once for the action and again for the
+    checkpoint files.  Lineage is cut: a lost executor is recovered from the
+    checkpoint files, not by re-running the plan.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
