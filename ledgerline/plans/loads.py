@@ -14,7 +14,9 @@ its tables from one read of the log sees the whole load or none of it; a load
 that was only staged is invisible.  Restoring an earlier load appends its rows
 as published again: no data is copied or rewritten.
 
-Limits: one writer per namespace; the file system must rename files
+A store keeps its view of the log after reading it once and adds its own
+appends to it; call :meth:`LoadStore.refresh` to see other processes'
+appends.  Limits: one writer per namespace; the file system must rename files
 atomically (HDFS, local, or an object store with a committing output
 committer).
 """
@@ -25,7 +27,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -57,6 +59,7 @@ class LoadStore:
         self.spark = spark
         self.namespace = namespace
         self.base = f"{root.rstrip('/')}/{namespace}"
+        self._log_cache: list | None = None
 
     # Paths and namespace.
 
@@ -105,8 +108,15 @@ class LoadStore:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def refresh(self) -> None:
+        """Forget the cached log, so the next read sees appends made by other processes."""
+        self._log_cache = None
+
     def _log_rows(self) -> list:
-        return self.log().collect()
+        """The log's rows (one small row per load and table), read once and kept up to date by this store."""
+        if self._log_cache is None:
+            self._log_cache = self.log().collect()
+        return self._log_cache
 
     def _append(self, load: Load, status: str, tables: list[str] | None = None) -> None:
         rows = self._log_rows()
@@ -115,6 +125,8 @@ class LoadStore:
         names = tables or list(load.row_counts)
         entries = [(seq, load.load_id, t, status, int(load.row_counts[t]), now) for t in names]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
+        fields = ["seq", "load_id", "table_name", "status", "row_count", "logged_at"]
+        self._log_cache = rows + [Row(**dict(zip(fields, e))) for e in entries]
 
     def current(self) -> dict[str, tuple[str, int]]:
         """Per table: (load_id, row_count) of its current published version."""
