@@ -93,6 +93,25 @@ def monthly_category_revenue(items: DataFrame, products: DataFrame) -> DataFrame
     return rolled.select(level.alias("level"), "month", "category_name", "line_count", "total_revenue")
 
 
+def returns_by_product_month(items: DataFrame) -> DataFrame:
+    """Returned units and refunded amounts per product id and sales month.
+
+    A return is a line with negative ``order_quantity``; a refund is a line
+    with negative ``line_total``.  Both are summed as positive numbers; rows
+    of each month and product with neither are left out.
+    """
+    month = F.trunc(F.to_date("transaction_ts"), "MM").alias("month")
+    returned = F.col("order_quantity") < 0
+    refunded = F.col("line_total") < 0
+    rows = items.where(returned | refunded)
+    return rows.groupBy("customer_product_id", month).agg(
+        F.count_if(returned).alias("return_lines"),
+        F.coalesce(F.sum(F.when(returned, -F.col("order_quantity"))), F.lit(0)).cast("bigint").alias("returned_units"),
+        F.count_if(refunded).alias("refund_lines"),
+        F.coalesce(F.sum(F.when(refunded, -F.col("line_total"))), F.lit(0)).cast(TOTAL).alias("refunded_amount"),
+    )
+
+
 def unique_accounts(accounts: DataFrame, columns: list[str]) -> DataFrame:
     """One row per account id; repeated account rows are identical copies."""
     return accounts.groupBy("account_id").agg(*[F.min(c).alias(c) for c in columns])
@@ -184,6 +203,16 @@ SELECT CASE grouping(date_trunc('month', t.transaction_ts)::DATE, p.category_nam
 GROUP BY ROLLUP (date_trunc('month', t.transaction_ts)::DATE, p.category_name)
 """
 
+RETURNS_BY_PRODUCT_MONTH_SQL = """
+SELECT customer_product_id, date_trunc('month', transaction_ts)::DATE AS month,
+       count(*) FILTER (WHERE order_quantity < 0)::BIGINT AS return_lines,
+       coalesce(sum(-order_quantity) FILTER (WHERE order_quantity < 0), 0)::BIGINT AS returned_units,
+       count(*) FILTER (WHERE line_total < 0)::BIGINT AS refund_lines,
+       coalesce(sum(-line_total) FILTER (WHERE line_total < 0), 0)::DECIMAL(28,4) AS refunded_amount
+FROM transaction_line_item WHERE order_quantity < 0 OR line_total < 0
+GROUP BY 1, 2
+"""
+
 ACCOUNT_REVENUE_SQL = """
 WITH a AS (SELECT account_id, min(account_name) AS account_name FROM account GROUP BY account_id)
 SELECT t.account_id, a.account_name, count(*)::BIGINT AS line_count,

@@ -97,6 +97,28 @@ def sum_by_supplier(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def supplier_revenue_share(totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each supplier name's credited revenue and its share of all credited and of all product revenue.
+
+    Because a SKU with several lookup rows credits its full revenue to each,
+    credited revenue can exceed product revenue; ``share_of_product_revenue``
+    shows by how much.  The two grand totals are single numbers computed by
+    aggregation first.
+    """
+    per_supplier = sum_by_supplier(totals, lookup)
+    credited = per_supplier.agg(F.sum("total_supplier_revenue")).first()[0]
+    product = totals.agg(F.sum("total_revenue")).first()[0]
+
+    def share(total):
+        if total is None or total == 0:
+            return F.lit(None).cast("double")
+        return (F.col("total_supplier_revenue").cast("double") / F.lit(float(total)))
+
+    return per_supplier.select("supplier_name", "total_supplier_revenue",
+                               share(credited).alias("share_of_credited_revenue"),
+                               share(product).alias("share_of_product_revenue"))
+
+
 def top_selling_suppliers(totals: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` supplier names with the most revenue (ties by name, nulls last)."""
     return (sum_by_supplier(totals, lookup)
@@ -176,6 +198,16 @@ ORDER BY total_supplier_revenue DESC NULLS LAST, supplier_name NULLS LAST
 LIMIT 10
 """
 
+SUPPLIER_REVENUE_SHARE_SQL = _PRODUCT_TOTALS_CTE + """,
+s AS (SELECT s.supplier_name, sum(ps.total_revenue)::DECIMAL(38,4) AS total_supplier_revenue
+      FROM ps JOIN supplier_sku_lookup s ON ps.sku = s.sku GROUP BY s.supplier_name)
+SELECT supplier_name, total_supplier_revenue,
+       total_supplier_revenue::DOUBLE / (SELECT sum(total_supplier_revenue) FROM s)::DOUBLE
+         AS share_of_credited_revenue,
+       total_supplier_revenue::DOUBLE / (SELECT sum(total_revenue) FROM ps)::DOUBLE AS share_of_product_revenue
+FROM s
+"""
+
 SORT_BY_REVENUE_SQL = _PRODUCT_TOTALS_CTE + """
 SELECT *, row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, customer_product_id NULLS LAST,
        product_name NULLS LAST, sku NULLS LAST, category_name NULLS LAST)::BIGINT AS revenue_rank

@@ -51,6 +51,10 @@ def top_selling_suppliers(spark: SparkSession, root: str) -> DataFrame:
     return marts.top_selling_suppliers(product_totals(spark, root), read_table(spark, root, "supplier_sku_lookup"))
 
 
+def supplier_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return marts.supplier_revenue_share(product_totals(spark, root), read_table(spark, root, "supplier_sku_lookup"))
+
+
 def sort_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     return marts.sort_by_revenue(product_totals(spark, root))
 
@@ -90,6 +94,10 @@ def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_category_revenue(_items(spark, root), _products(spark, root))
 
 
+def returns_by_product_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.returns_by_product_month(_items(spark, root))
+
+
 def account_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.account_revenue(_items(spark, root), read_table(spark, root, "account"))
 
