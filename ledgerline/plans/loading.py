@@ -204,10 +204,12 @@ def product_data_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def render_prompt(spark: SparkSession, root: str) -> DataFrame:
+    """The tagging request text for each distinct description."""
     return enrich.render_prompts(read_table(spark, root, "product_data"))
 
 
 def distinct_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-null descriptions with the catalog rows sharing each."""
     return enrich.distinct_descriptions(read_table(spark, root, "product_data"))
 
 
@@ -218,18 +220,22 @@ def _landing(spark, root):
 
 
 def route_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every landing file with its target table, or null when the name does not route."""
     return landing.route_files(read_table(spark, root, "landing_files"))
 
 
 def latest_file_per_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per target table, the landing file a full import loads."""
     return landing.latest_file_per_table(read_table(spark, root, "landing_files"))
 
 
 def check_import(spark: SparkSession, root: str) -> DataFrame:
+    """Every malformed data record of the routable landing files."""
     return landing.check_import(*_landing(spark, root))
 
 
 def import_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every well-formed record of the line-item landing files."""
     return landing.import_csv(*_landing(spark, root))
 
 

@@ -99,3 +99,25 @@ def test_query_runs_against_one_load(spark, scratch, clean_tables):
     load = store.stage(clean_tables)
     n = store.query("SELECT count(*) AS n FROM {product_data}", load.load_id).first()["n"]
     assert n == clean_tables["product_data"].count()
+
+
+def test_end_to_end_on_clean_tables_builds_the_marts(spark, scratch, clean_tables):
+    from ledgerline.operators import marts
+    store = LoadStore(spark, scratch)
+    got = [tuple(r) for r in flows.end_to_end(store, clean_tables, complete=enrich.keyword_tags).collect()]
+    totals = marts.top_selling_products(clean_tables["transaction_line_item"], clean_tables["product_data"],
+                                        ordered=False)
+    want = [tuple(r) for r in marts.top_selling_suppliers(totals, clean_tables["supplier_sku_lookup"]).collect()]
+    assert got == want
+    assert set(store.current()) == set(SALES_TABLES) | set(flows.MARTS)
+    enriched = store.read("product_data_enriched")
+    assert enriched.count() == clean_tables["product_data"].count()
+    assert enriched.where(F.col("description").isNull() & F.col("llm_tags").isNotNull()).count() == 0
+
+
+def test_end_to_end_stops_before_marts_when_rejected(spark, scratch, sf0001):
+    store = LoadStore(spark, scratch)
+    with pytest.raises(flows.LoadRejected) as rejected:
+        flows.end_to_end(store, read_tables(spark, sf0001, SALES_TABLES), complete=enrich.keyword_tags)
+    assert rejected.value.failed
+    assert store.current() == {}
