@@ -205,3 +205,24 @@ def retry_rate_limited_tags(store: LoadStore, complete: enrich.Completion, max_r
         load.row_counts.pop("_retry_tags")
         store.publish(load)
     return rounds
+
+
+DEFINITIONS_TABLE = "table_definitions"
+
+
+def store_definitions(store: LoadStore, definitions: DataFrame) -> DataFrame:
+    """Store inferred table definitions; each table's new definition replaces its earlier one whole.
+
+    Definitions of tables not in ``definitions`` are kept.  Returns the stored
+    definitions, read back.
+    """
+    from ledgerline.plans.loads import LoadError
+    from ledgerline.plans.models import materialize_replace
+    try:
+        current = store.read(DEFINITIONS_TABLE)
+    except LoadError:
+        current = None
+    if current is not None:
+        replaced = definitions.select("table_name").distinct()
+        definitions = current.join(replaced, "table_name", "left_anti").unionByName(definitions)
+    return materialize_replace(store, DEFINITIONS_TABLE, definitions)

@@ -250,8 +250,7 @@ def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:
     """Infer a definition for the latest file of each table and store it, replacing earlier ones."""
     store = _store(spark, "infer_csv_schema")
     store.ensure_namespace()
-    definitions = landing.infer_schema(*_landing(spark, root))
-    return models.materialize_replace(store, "table_definitions", definitions)
+    return flows.store_definitions(store, landing.infer_schema(*_landing(spark, root)))
 
 
 # Reference SQL (DuckDB) for the load jobs, over the input tables.

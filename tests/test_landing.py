@@ -139,3 +139,61 @@ def test_import_file_set_refuses_unroutable_names(spark, sf0001, scratch):
     load, report = flows.import_file_set(store, files.unionByName(bad_name), records)
     assert load is None and all(r[-1] for r in report)
     assert store.current() == {}
+
+
+def _landing_frames(spark, files, records):
+    f = spark.createDataFrame(files, "path string, file_name string, size_bytes bigint, "
+                                     "arrived_at timestamp_ntz, list_position bigint")
+    r = spark.createDataFrame(records, "path string, record_no bigint, record string")
+    return f, r
+
+
+def _made_up_landing():
+    # Made-up landing files: two line-item drops of one table and one lookup file.
+    import datetime as dt
+    t = dt.datetime(2024, 5, 1, 8, 0, 0)
+    li_header = ("transaction_line_item_id,transaction_id,account_id,customer_product_id,order_quantity,"
+                 "unit_price,line_total,transaction_ts")
+    old = "/d1/demo-feed-2024-05-01-transaction_line_item.csv"
+    new = "/d2/demo-feed-2024-05-02-transaction_line_item.csv"
+    lookup = "/d3/demo-feed-2024-05-03-supplier_sku_lookup.csv"
+    files = [(old, old.rsplit("/", 1)[1], 10, t, 0), (new, new.rsplit("/", 1)[1], 10, t, 1),
+             (lookup, lookup.rsplit("/", 1)[1], 10, t, 2)]
+    records = [(old, 0, li_header), (old, 1, "T1,I1,7,P1,2,1.5,3.0,2024-04-30 10:00:00"),
+               (new, 0, li_header), (new, 1, "T2,I2,8,P2,1,2.0000,2.0000,2024-05-01T09:30:00Z"),
+               (new, 2, "T3,I2,,P3,-1,2,-2,2024-05-01 09:31:00"),
+               (lookup, 0, "sku,supplier_id,supplier_name"), (lookup, 1, "000123,S1,Acme ")]
+    return files, records
+
+
+def test_import_file_set_stages_latest_files(spark, scratch):
+    from ledgerline.plans import flows
+    from ledgerline.plans.loads import LoadStore
+    files, records = _made_up_landing()
+    f, r = _landing_frames(spark, files, records)
+    store = LoadStore(spark, scratch)
+    load, report = flows.import_file_set(store, f, r)
+    assert load is not None and not any(row[-1] for row in report)
+    assert load.row_counts == {"transaction_line_item": 2, "supplier_sku_lookup": 1}
+    items = store.read_load("transaction_line_item", load.load_id).orderBy("transaction_line_item_id").collect()
+    assert [i["transaction_line_item_id"] for i in items] == ["T2", "T3"]
+    assert items[1]["account_id"] is None and items[0]["source_file"] == files[1][1]
+    assert store.read_load("supplier_sku_lookup", load.load_id).first()["sku"] == "000123"
+
+
+def test_inferred_definitions_keep_codes_as_text(spark, scratch):
+    from ledgerline.plans import flows
+    from ledgerline.plans.loads import LoadStore
+    files, records = _made_up_landing()
+    f, r = _landing_frames(spark, files, records)
+    defs = {(d["table_name"], d["column_name"]): d["inferred_type"] for d in landing.infer_schema(f, r).collect()}
+    assert defs[("supplier_sku_lookup", "sku")] == "string"
+    assert defs[("transaction_line_item", "account_id")] == "bigint"
+    assert defs[("transaction_line_item", "line_total")] == "decimal(18,4)"
+    assert defs[("transaction_line_item", "transaction_ts")] == "timestamp_ntz"
+    store = LoadStore(spark, scratch)
+    store.ensure_namespace()
+    flows.store_definitions(store, landing.infer_schema(f, r))
+    only_lookup = landing.infer_schema(f, r).where("table_name = 'supplier_sku_lookup'")
+    stored = flows.store_definitions(store, only_lookup)
+    assert stored.count() == len(defs)
