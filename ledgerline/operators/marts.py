@@ -128,10 +128,14 @@ def top_selling_suppliers(totals: DataFrame, lookup: DataFrame, k: int = 10) ->
 
 
 def sort_by_revenue(totals: DataFrame) -> DataFrame:
-    """Product totals with a distinct 1-based ``revenue_rank``, in rank order."""
+    """Product totals with a distinct 1-based ``revenue_rank``, in rank order.
+
+    The ranked rows already come out in rank order (partitions in order, rows
+    in order within each), so no second sort is needed.
+    """
     ranked = rank_rows(totals.select(*PRODUCT_TOTAL_COLUMNS),
                        revenue_first("total_revenue", PRODUCT_KEYS), "revenue_rank")
-    return ranked.select(*PRODUCT_TOTAL_COLUMNS, "revenue_rank").orderBy("revenue_rank")
+    return ranked.select(*PRODUCT_TOTAL_COLUMNS, "revenue_rank")
 
 
 def top_k(totals: DataFrame, k: int = 10) -> DataFrame:

@@ -22,7 +22,9 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Dat
     """Add ``rank_col`` = 1-based position of each row in ``order``.
 
     ``order`` must be a total order (ties broken down to the row), so ranks
-    are distinct and cover 1 to the row count.
+    are distinct and cover 1 to the row count.  The result keeps the sorted
+    layout: partition ``i`` holds the ranks after those of partition ``i - 1``,
+    in order, so reading it partition by partition yields rank order.
     """
     sorted_rows = reliable_checkpoint(df.orderBy(*order))
     tagged = sorted_rows.select(

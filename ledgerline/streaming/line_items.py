@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import TOTAL
 from ledgerline.sources.schemas import table_schema
-from ledgerline.streaming.sinks import latest_per_key, read_batches, run_available, write_batch
+from ledgerline.streaming.sinks import compact_changelog, latest_changelog, read_batches, run_available, write_batch
 
 LINE_ID = "transaction_line_item_id"
 
@@ -44,7 +44,13 @@ def run_revenue_by_product(stream: DataFrame, sink: str, checkpoint: str):
 
 
 def read_revenue_by_product(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, sink, TOTALS_SCHEMA), ["customer_product_id"])
+    """Current totals: the latest update per product id (newest snapshot plus later batches)."""
+    return latest_changelog(spark, sink, TOTALS_SCHEMA, ["customer_product_id"])
+
+
+def compact_revenue_by_product(spark: SparkSession, sink: str) -> int | None:
+    """Snapshot the current totals so later reads skip the batches before it."""
+    return compact_changelog(spark, sink, TOTALS_SCHEMA, ["customer_product_id"])
 
 
 # First version of each line id.

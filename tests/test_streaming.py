@@ -45,7 +45,12 @@ def feed(spark, odd, scratch):
 
 def test_running_totals_equal_batch_totals(spark, feed):
     items, run = feed
-    sink = run(line_items.run_revenue_by_product)
+
+    def run_then_compact(stream, sink, checkpoint):
+        line_items.run_revenue_by_product(stream, sink, checkpoint)
+        line_items.compact_revenue_by_product(spark, sink)
+
+    sink = run(run_then_compact)
     assert rows(line_items.read_revenue_by_product(spark, sink)) == rows(marts.sum_by_product(items))
 
 
