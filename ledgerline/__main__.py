@@ -3,8 +3,8 @@
     python -m ledgerline list
     python -m ledgerline run top_selling_suppliers --tables /data/sales [--out /data/out/top] [--show 20]
 
-``--out`` writes the result as Parquet (replacing that folder); otherwise the
-first rows are printed.
+``--out`` writes the result as Parquet to a new folder (an existing one is
+refused); otherwise the first rows are printed.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def main() -> None:
     spark = build_session()
     result = available[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
