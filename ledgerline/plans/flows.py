@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import audit, enrich, marts
-from ledgerline.plans.loads import Load, LoadStore
+from ledgerline.plans.loads import Load, LoadError, LoadStore
+from ledgerline.plans.models import materialize_replace
 from ledgerline.sources import landing
 from ledgerline.sources.schemas import FILE_COLUMNS, TABLE_COLUMNS
 
@@ -216,8 +217,6 @@ def store_definitions(store: LoadStore, definitions: DataFrame) -> DataFrame:
     Definitions of tables not in ``definitions`` are kept.  Returns the stored
     definitions, read back.
     """
-    from ledgerline.plans.loads import LoadError
-    from ledgerline.plans.models import materialize_replace
     try:
         current = store.read(DEFINITIONS_TABLE)
     except LoadError:
