@@ -131,6 +131,25 @@ def account_revenue(items: DataFrame, accounts: DataFrame) -> DataFrame:
         "account_id", "account_name", "line_count", "invoice_count", "total_revenue", "first_sale", "last_sale")
 
 
+def account_first_purchase(items: DataFrame) -> DataFrame:
+    """Each buying account's first sale: when, which invoice and product, and its month.
+
+    The first line is the earliest ``transaction_ts``; ties go to the smallest
+    line id, then the smallest product id (nulls last).  One aggregation with
+    ``min_by`` over that order, so a large account is combined map-side.
+    """
+    order = F.struct(F.col("transaction_ts"),
+                     F.col("transaction_line_item_id").isNull(), F.col("transaction_line_item_id"),
+                     F.col("customer_product_id").isNull(), F.col("customer_product_id"))
+    first = items.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.min("transaction_ts").alias("first_sale"),
+        F.min_by("transaction_id", order).alias("first_invoice"),
+        F.min_by("customer_product_id", order).alias("first_product_id"),
+        F.count(F.lit(1)).alias("line_count"))
+    return first.select("account_id", "first_sale", F.trunc(F.to_date("first_sale"), "MM").alias("first_month"),
+                        "first_invoice", "first_product_id", "line_count")
+
+
 def revenue_by_country_segment(items: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts with sales, lines and revenue per (country, segment) of known accounts."""
     per_account = items.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
@@ -223,6 +242,17 @@ FROM transaction_line_item t LEFT JOIN a ON t.account_id = a.account_id
 GROUP BY t.account_id, a.account_name
 """
 
+ACCOUNT_FIRST_PURCHASE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY transaction_ts,
+           transaction_line_item_id NULLS LAST, customer_product_id NULLS LAST) AS rk,
+         count(*) OVER (PARTITION BY account_id) AS n
+  FROM transaction_line_item WHERE account_id IS NOT NULL)
+SELECT account_id, transaction_ts AS first_sale, date_trunc('month', transaction_ts)::DATE AS first_month,
+       transaction_id AS first_invoice, customer_product_id AS first_product_id, n::BIGINT AS line_count
+FROM ranked WHERE rk = 1
+"""
+
 REVENUE_BY_COUNTRY_SEGMENT_SQL = """
 WITH a AS (SELECT account_id, min(country_code) AS country_code, min(segment) AS segment
            FROM account GROUP BY account_id)

@@ -120,6 +120,11 @@ def account_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.account_revenue(_items(spark, root), read_table(spark, root, "account"))
 
 
+def account_first_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each buying account's first sale, invoice, product and month."""
+    return analytics.account_first_purchase(_items(spark, root))
+
+
 def revenue_by_country_segment(spark: SparkSession, root: str) -> DataFrame:
     """Accounts, lines and revenue per account country and segment."""
     return analytics.revenue_by_country_segment(_items(spark, root), read_table(spark, root, "account"))
