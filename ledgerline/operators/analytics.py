@@ -150,6 +150,22 @@ def account_first_purchase(items: DataFrame) -> DataFrame:
                         "first_invoice", "first_product_id", "line_count")
 
 
+def new_accounts_by_month(items: DataFrame) -> DataFrame:
+    """Accounts whose first purchase falls in each month, with their lines and revenue in that month.
+
+    Line items are summed per (account, month) before meeting the one row per
+    account of first months, so the join is account-sized.
+    """
+    month = F.trunc(F.to_date("transaction_ts"), "MM")
+    per_month = items.where(F.col("account_id").isNotNull()).groupBy("account_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("line_total").alias("_revenue"))
+    first = per_month.groupBy("account_id").agg(F.min("month").alias("month"))
+    return per_month.join(first, ["account_id", "month"]).groupBy("month").agg(
+        F.count(F.lit(1)).alias("new_accounts"),
+        F.sum("_lines").alias("first_month_lines"),
+        F.sum("_revenue").cast(TOTAL).alias("first_month_revenue"))
+
+
 def revenue_by_country_segment(items: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts with sales, lines and revenue per (country, segment) of known accounts."""
     per_account = items.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
@@ -253,6 +269,16 @@ SELECT account_id, transaction_ts AS first_sale, date_trunc('month', transaction
 FROM ranked WHERE rk = 1
 """
 
+NEW_ACCOUNTS_BY_MONTH_SQL = """
+WITH m AS (SELECT account_id, date_trunc('month', transaction_ts)::DATE AS month, line_total
+           FROM transaction_line_item WHERE account_id IS NOT NULL),
+f AS (SELECT account_id, min(month) AS month FROM m GROUP BY account_id)
+SELECT f.month, count(DISTINCT f.account_id)::BIGINT AS new_accounts, count(*)::BIGINT AS first_month_lines,
+       sum(m.line_total)::DECIMAL(28,4) AS first_month_revenue
+FROM m JOIN f ON m.account_id = f.account_id AND m.month = f.month
+GROUP BY f.month
+"""
+
 REVENUE_BY_COUNTRY_SEGMENT_SQL = """
 WITH a AS (SELECT account_id, min(country_code) AS country_code, min(segment) AS segment
            FROM account GROUP BY account_id)

@@ -125,6 +125,11 @@ def account_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     return analytics.account_first_purchase(_items(spark, root))
 
 
+def new_accounts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """New buying accounts per month with their first-month lines and revenue."""
+    return analytics.new_accounts_by_month(_items(spark, root))
+
+
 def revenue_by_country_segment(spark: SparkSession, root: str) -> DataFrame:
     """Accounts, lines and revenue per account country and segment."""
     return analytics.revenue_by_country_segment(_items(spark, root), read_table(spark, root, "account"))
