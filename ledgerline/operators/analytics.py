@@ -166,6 +166,23 @@ def new_accounts_by_month(items: DataFrame) -> DataFrame:
         F.sum("_revenue").cast(TOTAL).alias("first_month_revenue"))
 
 
+def account_retention(items: DataFrame) -> DataFrame:
+    """Per monthly cohort of new accounts: how many bought again in a later month.
+
+    Three aggregations, each combined map-side: distinct (account, month)
+    pairs, then per account its first month and number of months, then per
+    first month.
+    """
+    month = F.trunc(F.to_date("transaction_ts"), "MM")
+    months = items.where(F.col("account_id").isNotNull()).select("account_id", month.alias("month")).distinct()
+    per_account = months.groupBy("account_id").agg(F.min("month").alias("cohort_month"),
+                                                   F.count(F.lit(1)).alias("_months"))
+    cohorts = per_account.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("new_accounts"),
+        F.count_if(F.col("_months") > 1).alias("repeat_accounts"))
+    return cohorts.withColumn("repeat_share", (F.col("repeat_accounts") / F.col("new_accounts")).cast("double"))
+
+
 def revenue_by_country_segment(items: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts with sales, lines and revenue per (country, segment) of known accounts."""
     per_account = items.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
@@ -279,6 +296,16 @@ FROM m JOIN f ON m.account_id = f.account_id AND m.month = f.month
 GROUP BY f.month
 """
 
+ACCOUNT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT account_id, date_trunc('month', transaction_ts)::DATE AS month
+           FROM transaction_line_item WHERE account_id IS NOT NULL),
+a AS (SELECT account_id, min(month) AS cohort_month, count(*) AS months FROM m GROUP BY account_id)
+SELECT cohort_month, count(*)::BIGINT AS new_accounts,
+       count(*) FILTER (WHERE months > 1)::BIGINT AS repeat_accounts,
+       (count(*) FILTER (WHERE months > 1))::DOUBLE / count(*) AS repeat_share
+FROM a GROUP BY cohort_month
+"""
+
 REVENUE_BY_COUNTRY_SEGMENT_SQL = """
 WITH a AS (SELECT account_id, min(country_code) AS country_code, min(segment) AS segment
            FROM account GROUP BY account_id)

@@ -130,6 +130,11 @@ def new_accounts_by_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.new_accounts_by_month(_items(spark, root))
 
 
+def account_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly cohort of new accounts, how many bought again in a later month."""
+    return analytics.account_retention(_items(spark, root))
+
+
 def revenue_by_country_segment(spark: SparkSession, root: str) -> DataFrame:
     """Accounts, lines and revenue per account country and segment."""
     return analytics.revenue_by_country_segment(_items(spark, root), read_table(spark, root, "account"))
