@@ -207,7 +207,7 @@ def invoice_totals(items: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _PAIRS = ("FROM transaction_line_item t JOIN product_data p "
           "ON t.customer_product_id = p.customer_product_id")

@@ -155,7 +155,7 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-# Reference SQL (DuckDB) stating what each mart returns, over tables named as
+# Expected-result SQL (DuckDB) stating what each mart returns, over tables named as
 # the inputs.
 
 JOIN_SALES_PRODUCTS_SQL = """

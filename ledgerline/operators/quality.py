@@ -160,7 +160,7 @@ def late_rows_by_file(items: DataFrame) -> DataFrame:
                            floor_seconds.cast("bigint").alias("max_delay_seconds"))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _LINE_COLUMNS = ("transaction_line_item_id, transaction_id, account_id, customer_product_id, order_quantity, "
                  "unit_price, line_total, transaction_ts, received_at, source_file")

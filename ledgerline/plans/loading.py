@@ -253,7 +253,7 @@ def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:
     return flows.store_definitions(store, landing.infer_schema(*_landing(spark, root)))
 
 
-# Reference SQL (DuckDB) for the load jobs, over the input tables.
+# Expected-result SQL (DuckDB) for the load jobs, over the input tables.
 
 _GATE_COUNTS = """(SELECT count(*) FILTER (WHERE line_total IS NULL) AS v0,
         count(*) - count(DISTINCT transaction_line_item_id) AS v1 FROM transaction_line_item)"""

@@ -234,7 +234,7 @@ def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_rows_by_file(_items(spark, root))
 
 
-# Reference SQL (DuckDB) for the multi-table reports, generated from the
+# Expected-result SQL (DuckDB) for the multi-table reports, generated from the
 # stored column lists.
 
 def _q(name: str) -> str:

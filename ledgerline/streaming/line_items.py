@@ -161,7 +161,7 @@ def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(HOURLY_SCHEMA).parquet(sink)
 
 
-# Reference SQL (DuckDB): what each stream holds once every row has arrived.
+# Expected-result SQL (DuckDB): what each stream holds once every row has arrived.
 
 FIRST_VERSIONS_SQL = """
 SELECT transaction_line_item_id, transaction_id, account_id, customer_product_id, order_quantity, unit_price,
