@@ -157,6 +157,12 @@ def run_hourly_revenue(stream: DataFrame, sink: str, checkpoint: str, lateness:
     return run_available(hourly.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
 
 
+def rows_dropped_late(query) -> int:
+    """Rows a finished run of the hourly query dropped for arriving after their window closed."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+
+
 def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(HOURLY_SCHEMA).parquet(sink)
 

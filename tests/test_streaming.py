@@ -70,10 +70,16 @@ def test_gate_counts_equal_batch_gate(spark, feed, scratch):
 
 def test_hourly_windows_close_and_drop_late_rows(spark, feed):
     items, run = feed
-    sink = run(lambda stream, s, c: line_items.run_hourly_revenue(stream, s, c, "1 hour"))
+    dropped = []
+
+    def hourly(stream, s, c):
+        dropped.append(line_items.rows_dropped_late(line_items.run_hourly_revenue(stream, s, c, "1 hour")))
+
+    sink = run(hourly)
     windows = line_items.read_hourly_revenue(spark, sink).collect()
     assert windows and all(w["line_count"] > 0 for w in windows)
-    assert sum(w["line_count"] for w in windows) <= items.count()
+    assert sum(dropped) > 0
+    assert sum(w["line_count"] for w in windows) + sum(dropped) <= items.count()
     starts = [w["window_start"] for w in windows]
     assert len(starts) == len(set(starts))
 
