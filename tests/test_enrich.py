@@ -81,3 +81,43 @@ def test_keyword_tags_are_deterministic():
 def test_prompt_round_trips_the_description(text):
     from ledgerline.functions.prompt import prompt_text
     assert description_of(prompt_text(text)) == text
+
+
+class _Response:
+    def __init__(self, body):
+        self.body = body
+
+    def read(self):
+        return self.body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_chat_client_reads_key_from_environment_and_maps_rate_limits(monkeypatch):
+    import io
+    import json
+    import urllib.error
+
+    seen = {}
+
+    def fake_open(request, timeout):
+        seen["auth"] = request.get_header("Authorization")
+        seen["body"] = json.loads(request.data)
+        if seen["body"]["messages"][1]["content"] == "limit me":
+            raise urllib.error.HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO(b""))
+        return _Response(json.dumps({"choices": [{"message": {"content": "Tag A, Tag B"}}]}).encode())
+
+    # A made-up key and endpoint for the test; no request leaves the process.
+    monkeypatch.setenv("TEST_MODEL_KEY", "made-up-key")
+    monkeypatch.setattr("urllib.request.urlopen", fake_open)
+    model = enrich.ChatCompletions("https://models.invalid/v1/chat/completions", "m", key_variable="TEST_MODEL_KEY")
+    assert model("describe this") == "Tag A, Tag B"
+    assert seen["auth"] == "Bearer made-up-key"
+    assert seen["body"]["messages"][0]["content"] == "You are an expert merchandiser."
+    with pytest.raises(enrich.RateLimited):
+        model("limit me")
+    assert enrich.complete_with_retries(model, "limit me", lambda s: None) == "Error: Rate limit exceeded"
