@@ -41,17 +41,6 @@ def product_line_tokens(description: str = "description") -> Column:
     return F.array(F.concat(F.lit("line="), F.regexp_replace(F.trim(line), r"\s+", "_")))
 
 
-def category_name_prior(categories: DataFrame) -> DataFrame:
-    """One example per listed category: a product line named like the category belongs to it.
-
-    Gives the model a sensible answer for product lines no labelled row
-    mentions; labelled rows outweigh it as soon as they disagree.
-    """
-    line = F.regexp_replace(F.trim(F.lower("category_name")), r"\s+", "_")
-    return categories.select(F.col("category_name").alias("known_category"),
-                             F.array(F.concat(F.lit("line="), line)).alias("_tokens"))
-
-
 def classify_missing_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Predicted categories for held-out labelled rows and rows without a category.
 
@@ -60,8 +49,7 @@ def classify_missing_categories(products: DataFrame, categories: DataFrame) -> D
     """
     labelled = label_products(products, categories).withColumn("_tokens", product_line_tokens())
     held_out = F.col("known_category").isNotNull() & F.col("customer_product_id").rlike(HELD_OUT_PATTERN)
-    examples = labelled.where(F.col("known_category").isNotNull() & ~held_out).select("known_category", "_tokens")
-    train = examples.unionByName(category_name_prior(categories))
+    train = labelled.where(F.col("known_category").isNotNull() & ~held_out).select("known_category", "_tokens")
     target = labelled.where(held_out | F.col("category_name").isNull())
     indexer = StringIndexer(inputCol="known_category", outputCol="_label").fit(train)
     model = Pipeline(stages=[
