@@ -102,12 +102,16 @@ def supplier_revenue_share(totals: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Because a SKU with several lookup rows credits its full revenue to each,
     credited revenue can exceed product revenue; ``share_of_product_revenue``
-    shows by how much.  The two grand totals are single numbers computed by
-    aggregation first.
+    shows by how much.  The two grand totals are single numbers, computed
+    first in one job.
     """
     per_supplier = sum_by_supplier(totals, lookup)
-    credited = per_supplier.agg(F.sum("total_supplier_revenue")).first()[0]
-    product = totals.agg(F.sum("total_revenue")).first()[0]
+    grand = (per_supplier.agg(F.sum("total_supplier_revenue").cast(GRAND_TOTAL).alias("total"))
+             .select(F.lit("credited").alias("kind"), "total")
+             .unionByName(totals.agg(F.sum("total_revenue").cast(GRAND_TOTAL).alias("total"))
+                          .select(F.lit("product").alias("kind"), "total")))
+    sums = {r["kind"]: r["total"] for r in grand.collect()}
+    credited, product = sums.get("credited"), sums.get("product")
 
     def share(total):
         if total is None or total == 0:
