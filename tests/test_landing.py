@@ -197,3 +197,21 @@ def test_inferred_definitions_keep_codes_as_text(spark, scratch):
     only_lookup = landing.infer_schema(f, r).where("table_name = 'supplier_sku_lookup'")
     stored = flows.store_definitions(store, only_lookup)
     assert stored.count() == len(defs)
+
+
+@pytest.mark.parametrize("bad", ["T9,I9,7,P9,1,1.0,N/A,2024-05-01 09:00:00",
+                                 "T9,I9,7,P9,1,1.0",
+                                 "T9,I9,7,P9,1,1.0,2.0,2024-05-01 09:00:00,extra",
+                                 "T9,I9,7,P9,1,1.0,\"12,5\",2024-05-01 09:00:00",
+                                 "T9,I9,7,P9,1,1.0,2.0,2024-02-30 09:00:00"])
+def test_one_malformed_record_refuses_the_import(spark, scratch, bad):
+    from ledgerline.plans import flows
+    from ledgerline.plans.loads import LoadStore
+    files, records = _made_up_landing()
+    new = files[1][0]
+    f, r = _landing_frames(spark, files, records + [(new, 3, bad)])
+    store = LoadStore(spark, scratch)
+    load, report = flows.import_file_set(store, f, r)
+    assert load is None and all(row[-1] for row in report)
+    assert {row[0]: row[3] for row in report}["transaction_line_item"] == 1
+    assert store.staged_tables("any") == [] and store.current() == {}
