@@ -8,30 +8,31 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import kept
 
 
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) with ``low``, the smallest node among ``a`` and all that it is linked to."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return links.join(lowest, "a")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The component of every linked node: ``id`` and ``component``, its smallest id.
 
-    ``links`` has the columns ``a`` and ``b``.  In each round every node moves to
-    the neighbour with the smallest draw of that round, or stays if its own is
-    smaller, and the links follow.  Draws are hashes, new in each round, so the
-    number of nodes falls by a constant factor each time, whatever the shape of
-    the graph; the links shrink to nothing and are only ever joined by node.
+    ``links`` has the columns ``a`` and ``b``.  Rounds alternate two steps until nothing
+    changes: each node hangs its larger neighbours, then itself and its smaller
+    ones, on the smallest node it knows.  Every component thus becomes a star
+    around its smallest node, in a number of rounds that grows with the logarithm
+    of its size, while there are never more links than at the start.
     """
-    whole = kept(links.select("a", "b").where("a != b").distinct(), "links")
-    left, moves, number = whole, [], 0
-    while not left.isEmpty():
-        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        draw = lambda node: F.struct(F.xxhash64(node, F.lit(number)).alias("draw"), F.col(node).alias("to"))
-        move = kept(both.groupBy(F.col("a").alias("node")).agg(F.min(draw("b")).alias("best")).select(
-            "node", F.least(F.col("best"), draw("node"))["to"].alias("to")), "moves")
-        moves.append(move)
-        for end in ("a", "b"):
-            left = left.join(move.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
-        left = kept(left.where("a != b").distinct(), "links")
-        number += 1
-    reached = whole.select(F.col("a").alias("id")).union(whole.select("b")).distinct().withColumn("node", F.col("id"))
-    for move in moves:
-        reached = (reached.join(move, "node", "left")
-                   .select("id", F.coalesce("to", "node").alias("node")))
-    names = reached.groupBy("node").agg(F.min("id").alias("component"))
-    return kept(reached.join(names, "node").select("id", "component"), "components")
+    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    state = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = _with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        hung = _with_smallest(larger.where("a != b").distinct())
+        smaller = hung.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        stars = kept(smaller.where("a != b").distinct(), "stars")
+        before, state = state, stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or state[0] == 0:
+            break
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

@@ -6,12 +6,11 @@ lists, from a retained hash to the documents whose sketches hold it, show which
 documents overlap; the union of two sketches estimates their similarity, and
 pairs that may reach the threshold are verified on their full sets.
 
-Two things keep the lists from growing into all pairs.  A document is entered
-only under the rarest hashes of its sketch, as many as it takes for similar
-documents to meet: shared passages and boilerplate are not rare.  And documents
-are first compared with a few leaders of each list only; once the components
-of these links are known, only pairs from different components remain to be
-tested, which settles every link that could join two components.
+Lists never grow into rows for all pairs.  A document is entered only under the
+rarest hashes of its sketch, as many as it takes for similar documents to meet
+several times: shared passages are not rare, and chance meetings are few.
+Documents that meet, directly or through others, form a region; regions are cut
+into blocks of bounded size, each pair of which one task compares.
 """
 
 from __future__ import annotations
@@ -35,6 +34,12 @@ SKETCH = 64
 _MOST_COMMON = 1 << 20
 #: Lists with fewer documents count as rare in any case.
 _RARE = 50
+#: Lists that two similar documents share at least, if their sketches are that long.
+_MEETINGS = 16
+#: Of these lists, one in so many must have the same first document to count as more than chance.
+_LEADERS = 6
+#: Shingles of all documents in a block.
+_BLOCK_SHINGLES = 1 << 20
 #: Bits of the fixed-size table that says which documents have a partner.
 _PARTNER_BITS = 1 << 24
 
@@ -44,14 +49,17 @@ def least_overlap(threshold: float, size: int = SKETCH) -> int:
     return math.floor(size * threshold - 5 * math.sqrt(size * threshold * (1 - threshold)))
 
 
-def _entries(sketch_size: np.ndarray, threshold: float) -> np.ndarray:
-    """Under how many of its rarest hashes a document is entered, by the length of its sketch.
+def _entries(size: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Under how many of its rarest hashes a document is entered, and how many lists it then shares with a similar one.
 
-    Sets so small that a similar one fits into a sketch too are compared whole.
+    ``size`` is the length of its sketch.  Similar sets share ``common`` hashes at
+    least, so of the rarest ``size - common + n`` they share n.  Sets so small that
+    a similar one fits into a sketch too are compared whole.
     """
-    whole = sketch_size - np.ceil(threshold * sketch_size - 1e-9).astype(np.int64) + 1
-    sketched = sketch_size - min(least_overlap(threshold), SKETCH) + 1
-    return np.where(sketch_size <= math.floor(SKETCH * threshold), whole, np.maximum(whole, sketched))
+    whole = np.ceil(threshold * size - 1e-9).astype(np.int64)
+    common = np.where(size <= math.floor(SKETCH * threshold), whole, np.minimum(whole, least_overlap(threshold)))
+    meetings = np.minimum(common, _MEETINGS)
+    return size - common + meetings, meetings
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -84,13 +92,13 @@ def _common_hashes(sets: DataFrame, n_sets: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _inverted_lists(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
-    """A row (``hash``, ``id``) for each list that a document enters and shares with another."""
+    """A row (``hash``, ``id``, ``meetings``) for each list that a document enters."""
     hashes, counts = common
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("sketch")
-            values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
             often = np.zeros(len(values), dtype=np.int64)
             if len(hashes):
                 where = np.minimum(np.searchsorted(hashes, values), len(hashes) - 1)
@@ -98,15 +106,30 @@ def _inverted_lists(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], thre
             row = np.repeat(np.arange(len(sizes)), sizes)
             order = np.lexsort((values, often, row))  # within each document: rarest first
             place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            chosen = order[place < np.repeat(_entries(sizes, threshold), sizes)]
-            yield pa.RecordBatch.from_arrays([pa.array(values[chosen]), batch.column("id").take(pa.array(row[chosen]))],
-                                             ["hash", "id"])
+            entries, meetings = _entries(sizes, threshold)
+            chosen = order[place < np.repeat(entries, sizes)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values[chosen]), batch.column("id").take(pa.array(row[chosen])),
+                 pa.array(meetings[row[chosen]].astype(np.int32))], ["hash", "id", "meetings"])
 
-    entries = sets.select("id", "sketch").mapInArrow(enter, "hash bigint, id bigint")
-    shared = entries.groupBy("hash").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"),
-        F.min_by("id", F.xxhash64("id")).alias("drawn")).where("first != last")
-    return entries.join(shared, "hash")
+    return sets.select("id", "sketch").mapInArrow(enter, "hash bigint, id bigint, meetings int")
+
+
+def _acquainted(lists: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of a document and the first one of its lists, such that similar documents are connected.
+
+    Only documents count that share as many lists as a similar one would bring.
+    Those lists hold both documents and so have the same first ones, for the most
+    part a few that resemble both, while single lists are shared by chance: a
+    pair needs its part of the lists.
+    """
+    shared = lists.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    led = lists.join(shared, "hash").groupBy("id", "first").agg(
+        F.count(F.lit(1)).alias("n"), F.any_value("meetings").alias("meetings"))
+    often = led.groupBy("id").agg(F.sum("n").alias("all"), F.any_value("meetings").alias("least")).where(
+        F.col("all") >= F.col("least")).select("id")
+    return led.where((F.col("id") != F.col("first")) & (F.col("n") * _LEADERS >= F.col("meetings"))).join(
+        often, "id", "left_semi").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -140,46 +163,95 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
     return texts.mapInArrow(read, "id bigint, shingles array<bigint>")
 
 
-def _similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
-    return shared * 100 >= (size_a + size_b - shared) * percent
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that are similar: first by the estimate from their sketches, then on their full sets."""
-    def side(table: DataFrame, column: str, name: str) -> DataFrame:
-        return table.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
-
-    sketched = pairs.join(side(sets, "sketch", "a"), "a").join(side(sets, "sketch", "b"), "b")
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
-    both = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))) / F.size(union)
-    p = percent / 100
-    likely = sketched.where(both >= p - 5 * math.sqrt(p * (1 - p) / SKETCH)).select("a", "b")
-    compared = likely.join(side(full, "shingles", "a"), "a").join(side(full, "shingles", "b"), "b")
-    return compared.where(_similar(F.size(F.array_intersect("shingles_a", "shingles_b")),
-                                   F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
-
-
-def _leader_pairs(lists: DataFrame) -> DataFrame:
-    """Each document with two leaders of every list it is in."""
-    return (lists.select("id", F.explode(F.array("first", "drawn")).alias("leader")).where("id != leader")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
-
-
-def _remaining_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a list but no component.
-
-    In each list the members of the largest component are never paired with
-    each other, only the others with everyone.
+class _Block:
+    """Shingle sets of many documents, looked up by shingle."""
+
+    def __init__(self, ids: np.ndarray, shingles: pa.ListArray):
+        order = np.argsort(ids)
+        self.ids = ids[order]
+        flat, ends = shingles.flatten().to_numpy().view(np.uint64), np.cumsum(shingles.value_lengths().to_numpy())
+        self.sets = [flat[a:b] for a, b in zip(np.concatenate([[0], ends[:-1]])[order], ends[order])]
+        self.sizes = np.array([len(s) for s in self.sets])
+        self.sketches = np.full((len(ids), SKETCH), np.iinfo(np.uint64).max)
+        for row, s in zip(self.sketches, self.sets):
+            row[: len(s)] = s[:SKETCH]
+        self.values, self.rows = self._index(self.sets)
+        self.retained, self.retained_rows = self._index([s[:SKETCH] for s in self.sets])
+
+    @staticmethod
+    def _index(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values = np.concatenate(sets)
+        order = np.argsort(values, kind="stable")
+        return values[order], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+
+    def _shared(self, values: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """How many of the wanted hashes each document holds."""
+        low, high = np.searchsorted(values, wanted), np.searchsorted(values, wanted, side="right")
+        n = high - low
+        at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(rows[at], minlength=len(self.ids))
+
+    def similar(self, own: np.ndarray, percent: int) -> np.ndarray:
+        """Rows of the documents whose Jaccard index with the set ``own`` is ``percent`` % or more."""
+        sketch, p = own[:SKETCH], percent / 100
+        both = self._shared(self.retained, self.retained_rows, sketch)
+        rows = np.flatnonzero(both)
+        # Up to the smaller of the two largest retained hashes, both sketches are complete: the sketch of the union.
+        last = np.minimum(self.sketches[rows, np.minimum(self.sizes[rows], SKETCH) - 1], sketch[-1])
+        union = np.searchsorted(sketch, last, side="right") + (self.sketches[rows] <= last[:, None]).sum(axis=1) - both[rows]
+        rows = rows[both[rows] / union >= p - 5 * np.sqrt(p * (1 - p) / np.minimum(union, SKETCH))]
+        if not len(rows):
+            return rows
+        shared = self._shared(self.values, self.rows, own)[rows]
+        return rows[shared * 100 >= (len(own) + self.sizes[rows] - shared) * percent]
+
+
+def _compare(block: pa.Table, percent: int) -> pa.Table:
+    """Links between the documents of one block, or of two (``side`` 0 and 1), as few as connect them alike."""
+    def part(side: int) -> _Block | None:
+        rows = block.filter(pa.compute.equal(block["side"], side)).combine_chunks()
+        return _Block(rows["id"].to_numpy(), rows["shingles"].combine_chunks()) if rows.num_rows else None
+
+    left, right = part(0), part(1)
+    ids = np.concatenate([b.ids for b in (left, right) if b is not None])
+    above = list(range(len(ids)))  # towards the smallest row of a component
+
+    def top(row: int) -> int:
+        while above[row] != row:
+            above[row] = row = above[above[row]]
+        return row
+
+    others, shift = (left, 0) if right is None else (right, len(left.ids) if left else 0)
+    for row, own in enumerate(left.sets if left else []):
+        for other in others.similar(own, percent).tolist():
+            a, b = top(row), top(other + shift)
+            above[max(a, b)] = min(a, b)
+    tops = np.array([top(row) for row in range(len(ids))])
+    linked = tops != np.arange(len(ids))
+    return pa.table({"a": ids[linked], "b": ids[tops[linked]]})
+
+
+def _links(sets: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
+    """Links that connect similar documents (``id``, ``shingles``) within regions (``id``, ``component``).
+
+    Small regions share a block.  Larger ones are dealt over several, and each pair
+    of their blocks is compared, so no task holds more than two blocks.
     """
-    placed = lists.join(components, "id", "left").select("hash", "id", F.coalesce("component", "id").alias("component"))
-    sizes = placed.groupBy("hash", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("hash").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                      F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "largest")
-    members = kept(placed.join(mixed, "hash"), "mixed-lists")
-    others = members.where("component != largest").select(
-        "hash", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    return (others.join(members, "hash").where("component != other_component")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    sized = kept(sets.join(regions, "id").withColumn("n", F.size("shingles")), "region-sets")
+    weights = sized.groupBy("component").agg(F.sum("n").alias("weight"))
+    bundles = max(1, -(-(weights.where(F.col("weight") <= _BLOCK_SHINGLES).agg(F.sum("weight")).first()[0] or 0)
+                       // _BLOCK_SHINGLES))
+    dealt = sized.join(weights, "component").withColumn("blocks", F.ceil(F.col("weight") / _BLOCK_SHINGLES)).select(
+        "id", "shingles", "blocks",
+        F.when(F.col("blocks") > 1, F.col("component")).otherwise(
+            -1 - F.pmod(F.xxhash64("component"), F.lit(bundles))).alias("region"),
+        F.pmod(F.xxhash64("id"), F.col("blocks")).alias("own"))
+    paired = dealt.select(
+        "id", "shingles", "region", "own", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+    return paired.select(
+        "id", "shingles", "region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        (F.col("own") > F.col("other")).cast("int").alias("side")
+    ).groupBy("region", "low", "high").applyInArrow(lambda block: _compare(block, percent), "a bigint, b bigint")
 
 
 def find_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -198,12 +270,9 @@ def find_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     equal = kept(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.any_value("sketch").alias("sketch")), "distinct-sets")
     lists = kept(_inverted_lists(equal, _common_hashes(equal, equal.count()), percent / 100), "inverted-lists")
-    sets = kept(equal.join(lists.select("id").distinct(), "id", "left_semi").select("id", "sketch"), "listed-sketches")
-    full = kept(_full_sets(docs, sets, shingle_words).dropDuplicates(["id"]), "full-sets")
-
-    links = kept(_verify(_leader_pairs(lists), sets, full, percent), "leader-links")
-    more = _verify(_remaining_pairs(lists, connected(links)), sets, full, percent)
-    components = connected(links.unionByName(more))
+    regions = connected(_acquainted(lists))
+    sets = _full_sets(docs, regions, shingle_words).dropDuplicates(["id"])
+    components = connected(_links(sets, regions, percent))
 
     grouped = equal.select("digest", "id").join(components, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
