@@ -23,7 +23,7 @@ def connected(links: DataFrame) -> DataFrame:
     around its smallest node, in a number of rounds that grows with the logarithm
     of its size, while there are never more links than at the start.
     """
-    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars = kept(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
     state = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
