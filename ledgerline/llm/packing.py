@@ -41,49 +41,64 @@ class WordEncoder:
     """Token ids of texts, encoding each distinct word between white space once.
 
     The tokenizer must drop white space and cut at it, so that a text's ids are
-    those of its words in order.
+    those of its words in order.  Known words are kept as hashes with their place
+    in one array of ids, which takes a few dozen bytes each.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[bytes, bytes] = {}
         self._mark = self._ids(_MARK)
         if len(self._mark) != 1:
             raise ValueError("the tokenizer gives the separating character more than one token")
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = np.zeros(0, dtype=np.uint64)  # ascending
+        self._begins, self._sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._pool = np.zeros(0, dtype="<u4")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-    def _learn(self, new: list[bytes]) -> None:
-        """Encode many words in one call, told apart by a mark between them."""
-        if len(self._known) > _KNOWN_WORDS:
-            self._known.clear()
-        plain = [w for w in new if _MARK.encode() not in w]
-        if plain:
-            ids = self._ids(f" {_MARK} ".join(w.decode() for w in plain))
-            for word, part in zip(plain, np.split(ids, np.flatnonzero(ids == self._mark))):
-                self._known[word] = part.tobytes() if word is plain[0] else part[1:].tobytes()
-        for word in set(new).difference(plain):
-            self._known[word] = self._ids(word.decode()).tobytes()
+    def _encode_words(self, new: list[str]) -> list[np.ndarray]:
+        """Ids of many words in one call, told apart by a mark between them."""
+        ids = self._ids(f" {_MARK} ".join("" if _MARK in w else w for w in new))
+        parts = np.split(ids, np.flatnonzero(ids == self._mark))
+        return [self._ids(w) if _MARK in w else part[i > 0:] for i, (w, part) in enumerate(zip(new, parts))]
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash stands or would stand among the known ones, and whether it is there."""
+        at = np.searchsorted(self._known, hashes)
+        there = np.zeros(len(hashes), dtype=bool)
+        inner = at < len(self._known)
+        there[inner] = self._known[at[inner]] == hashes[inner]
+        return at, there
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start and the last ones end."""
         data, at = words.text_bytes(texts)
         starts, ends, first = words.find_words(data, at, words.SPACED)
-        _, pick, which = np.unique(words.hash_words(data, starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        distinct = [raw[a:b].lower() for a, b in zip(starts[pick].tolist(), ends[pick].tolist())]
-        if new := [w for w in distinct if w not in self._known]:
-            self._learn(new)
-            if new := [w for w in distinct if w not in self._known]:  # the memory was started anew
-                self._learn(new)
-        ids = [self._known[w] for w in distinct]
-        sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-        begins, counts = np.cumsum(sizes) - sizes, sizes[which]
+        distinct, pick, which = np.unique(words.hash_words(data, starts, ends), return_index=True, return_inverse=True)
+        place, there = self._places(distinct)
+        if not there.all():
+            if len(self._known) > _KNOWN_WORDS:
+                self._forget()
+                there[:] = False
+            new, raw = pick[~there], data.tobytes()
+            ids = self._encode_words([raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            sizes = np.array([len(x) for x in ids])
+            known = np.concatenate([self._known, distinct[~there]])
+            order = np.argsort(known, kind="stable")
+            self._known = known[order]
+            self._begins = np.concatenate([self._begins, len(self._pool) + np.cumsum(sizes) - sizes])[order]
+            self._sizes = np.concatenate([self._sizes, sizes])[order]
+            self._pool = np.concatenate([self._pool, *ids])
+            place, _ = self._places(distinct)
+        counts = self._sizes[place][which]
         stops = np.concatenate([[0], np.cumsum(counts)])
-        index = np.repeat(begins[which] - stops[:-1], counts) + np.arange(stops[-1])
-        return np.frombuffer(b"".join(ids), dtype="<u4")[index], stops[first]
+        index = np.repeat(self._begins[place][which] - stops[:-1], counts) + np.arange(stops[-1])
+        return self._pool[index], stops[first]
 
 
 @lru_cache(maxsize=1)

@@ -320,9 +320,11 @@ def test_shards_match_the_mixture(spark, scratch):
     assert set(sizes) == set(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1 and len(got) == len(rows)
     for shard in range(8):
         assert sorted(r.slot for r in got if r.shard == shard) == list(range(sizes[shard]))
-    for source, n in Counter(r[2] for r in rows).items():
+    sources = Counter(r[2] for r in rows)
+    for source, n in sources.items():
         share = Counter(r.shard for r in got if r.source == source)
-        assert all(abs(share[s] - n / 8) <= 2 for s in range(8))
+        # Each source is off by half a row at most at a cut, and moves the cut for the others by as much.
+        assert all(abs(share[s] - n / 8) <= 1 + len(sources) / 2 for s in range(8))
     assert {r.text_crc32 for r in got if r.doc_id == 9} == {zlib.crc32(b"text 9")}
     sharding.write_shards(docs, assigned, os.path.join(scratch, "shards"))
     written = spark.read.parquet(os.path.join(scratch, "shards"))
