@@ -145,13 +145,16 @@ def import_file_set(store: LoadStore, files: DataFrame, records: DataFrame, pref
 
     Routes every file name, keeps the latest file per table, and parses it
     with its declared schema.  The load is refused, with nothing written,
-    when any name does not route or any chosen file holds a malformed record.
+    when any name does not route or any chosen file holds a malformed record;
+    a file for a table without a declared schema is an error.
     Each chosen file fully replaces its table in the new load.  Returns the
     load (None if refused) and the per-table report.
     """
     store.ensure_namespace()
     unroutable = landing.unroutable_files(files, prefix).limit(1).count() > 0
     counts = landing.import_counts(files, records, prefix).collect()
+    if unknown := sorted({r["table_name"] for r in counts} - set(FILE_COLUMNS)):
+        raise ValueError(f"no declared schema for the landing tables {', '.join(unknown)}")
     refused = unroutable or any(r["malformed"] > 0 for r in counts)
     report = [(r["table_name"], r["path"], r["data_records"], r["malformed"], r["imported_rows"], refused)
               for r in counts]
@@ -165,8 +168,6 @@ def import_file_set(store: LoadStore, files: DataFrame, records: DataFrame, pref
     load = store.begin()
     arrivals = files.select("path", "file_name", "arrived_at")
     for table in chosen:
-        if table not in FILE_COLUMNS:
-            continue
         parsed = landing.parse_table(checked, table)
         if table == "transaction_line_item":
             parsed = parsed.join(arrivals, "path").withColumn("received_at", F.col("arrived_at")) \

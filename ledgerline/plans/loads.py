@@ -105,7 +105,9 @@ class LoadStore:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def refresh(self) -> None:
@@ -119,6 +121,7 @@ class LoadStore:
         return self._log_cache
 
     def _append(self, load: Load, status: str, tables: list[str] | None = None) -> None:
+        self.refresh()
         rows = self._log_rows()
         seq = max((r["seq"] for r in rows), default=0) + 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -129,7 +132,8 @@ class LoadStore:
         self._log_cache = rows + [Row(**dict(zip(fields, e))) for e in entries]
 
     def current(self) -> dict[str, tuple[str, int]]:
-        """Per table: (load_id, row_count) of its current published version."""
+        """Per table: (load_id, row_count) of its current published version, other writers' publishes included."""
+        self.refresh()
         best: dict[str, tuple[int, str, int]] = {}
         for r in self._log_rows():
             if r["status"] == "published" and (r["table_name"] not in best or r["seq"] > best[r["table_name"]][0]):
@@ -137,7 +141,13 @@ class LoadStore:
         return {t: (v[1], v[2]) for t, v in best.items()}
 
     def publish(self, load: Load) -> bool:
-        """Make every table of ``load`` current in one log append; False if it already was."""
+        """Make every table of ``load`` current in one log append; False if it already was.
+
+        A load recorded as rejected is refused.
+        """
+        self.refresh()
+        if self.load_tables(load.load_id, "rejected"):
+            raise LoadError(f"load {load.load_id!r} was rejected; refusing to publish it")
         current = self.current()
         if load.row_counts and all(current.get(t, (None,))[0] == load.load_id for t in load.row_counts):
             return False

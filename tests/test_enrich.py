@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from ledgerline.functions.prompt import description_of
+from ledgerline.functions.prompt import SYSTEM_MESSAGE, description_of
 from ledgerline.operators import enrich
 from tests.fixtures import PRODUCT_COLUMNS, PRODUCTS
 
@@ -117,7 +117,7 @@ def test_chat_client_reads_key_from_environment_and_maps_rate_limits(monkeypatch
     model = enrich.ChatCompletions("https://models.invalid/v1/chat/completions", "m", key_variable="TEST_MODEL_KEY")
     assert model("describe this") == "Tag A, Tag B"
     assert seen["auth"] == "Bearer made-up-key"
-    assert seen["body"]["messages"][0]["content"] == "You are an expert merchandiser."
+    assert seen["body"]["messages"][0]["content"] == SYSTEM_MESSAGE
     with pytest.raises(enrich.RateLimited):
         model("limit me")
     assert enrich.complete_with_retries(model, "limit me", lambda s: None) == "Error: Rate limit exceeded"

@@ -215,3 +215,16 @@ def test_one_malformed_record_refuses_the_import(spark, scratch, bad):
     assert load is None and all(row[-1] for row in report)
     assert {row[0]: row[3] for row in report}["transaction_line_item"] == 1
     assert store.staged_tables("any") == [] and store.current() == {}
+
+
+def test_long_quoted_fields_and_final_line_breaks(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from ledgerline.functions import csv_fields
+    record = 'a,"' + 'x""y,' * 20_000 + '",b'
+    df = spark.createDataFrame([(record, "7\n", "7")], "record string, broken string, whole string")
+    row = df.select(csv_fields.field_count(F.col("record")),
+                    F.expr(csv_fields.typed_value_sql("broken", T.LongType())),
+                    F.expr(csv_fields.typed_value_sql("whole", T.LongType()))).first()
+    assert tuple(row) == (3, None, 7)

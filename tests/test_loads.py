@@ -121,3 +121,19 @@ def test_end_to_end_stops_before_marts_when_rejected(spark, scratch, sf0001):
         flows.end_to_end(store, read_tables(spark, sf0001, SALES_TABLES), complete=enrich.keyword_tags)
     assert rejected.value.failed
     assert store.current() == {}
+
+
+def test_rejected_loads_are_not_published_and_readers_see_later_publishes(spark, scratch):
+    from ledgerline.plans.loads import LoadError, LoadStore
+    writer, reader = LoadStore(spark, scratch, "shared"), LoadStore(spark, scratch, "shared")
+    writer.ensure_namespace()
+    assert reader.current() == {}
+    bad, good = writer.begin(), None
+    writer.write(bad, "t", spark.range(3))
+    writer.reject(bad)
+    with pytest.raises(LoadError, match="rejected"):
+        writer.publish(bad)
+    good = writer.begin()
+    writer.write(good, "t", spark.range(5))
+    writer.publish(good)
+    assert reader.current() == {"t": (good.load_id, 5)}
