@@ -7,6 +7,8 @@ runs never share state.  Results are read back from what was written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,6 +126,24 @@ def inspect_rejected_load(spark: SparkSession, root: str) -> DataFrame:
         return flows.inspect_rejected_load(store, rejected.load_id)
 
 
+def top_selling_products(spark: SparkSession, root: str) -> DataFrame:
+    """Write units and revenue of every product group with sales as a table and return what was stored."""
+    store = _store(spark, "top_selling_products")
+    store.ensure_namespace()
+    return models.materialize_replace(store, "top_selling_products", marts.top_selling_products(
+        read_table(spark, root, "transaction_line_item"), read_table(spark, root, "product_data")))
+
+
+def top_selling_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ten supplier names with the most revenue as a table and return what was stored."""
+    store = _store(spark, "top_selling_suppliers")
+    store.ensure_namespace()
+    totals = marts.top_selling_products(
+        read_table(spark, root, "transaction_line_item"), read_table(spark, root, "product_data"), ordered=False)
+    return models.materialize_replace(store, "top_selling_suppliers", marts.top_selling_suppliers(
+        totals, read_table(spark, root, "supplier_sku_lookup")))
+
+
 def materialize_replace(spark: SparkSession, root: str) -> DataFrame:
     """Store top_selling_products twice, each replacing the last, and read it back."""
     store = _store(spark, "materialize_replace")
@@ -183,11 +203,12 @@ def staging_to_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def end_to_end(spark: SparkSession, root: str) -> DataFrame:
-    """Audited load then marts; a rejected load builds nothing and returns no rows."""
+    """Audited load then marts; a rejected load builds nothing, logs the failed checks and returns no rows."""
     store = _store(spark, "end_to_end")
     try:
         return flows.end_to_end(store, _inputs(spark, root), **_mart_options())
-    except flows.LoadRejected:
+    except flows.LoadRejected as rejection:
+        logging.getLogger(__name__).warning("no marts built: %s", rejection)
         return spark.createDataFrame([], flows.SUPPLIERS_SCHEMA)
 
 
