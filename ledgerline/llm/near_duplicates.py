@@ -9,8 +9,8 @@ pairs that may reach the threshold are verified on their full sets.
 Lists never grow into rows for all pairs.  A document is entered only under the
 rarest hashes of its sketch, as many as it takes for similar documents to meet
 several times: shared passages are not rare, and chance meetings are few.
-Documents that meet, directly or through others, form a region; regions are cut
-into blocks of bounded size, each pair of which one task compares.
+Documents that meet, directly or through others, form a region, and some visit
+several; regions are cut into blocks of bounded size, each pair of which one task compares.
 """
 
 from __future__ import annotations
@@ -115,21 +115,36 @@ def _inverted_lists(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], thre
     return sets.select("id", "sketch").mapInArrow(enter, "hash bigint, id bigint, meetings int")
 
 
-def _acquainted(lists: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of a document and the first one of its lists, such that similar documents are connected.
+def _regions(lists: DataFrame) -> DataFrame:
+    """Regions (rows ``id``, ``component``) such that similar documents have one in common.
 
     Only documents count that share as many lists as a similar one would bring.
-    Those lists hold both documents and so have the same first ones, for the most
-    part a few that resemble both, while single lists are shared by chance: a
-    pair needs its part of the lists.
+    A document is tied to the first one of its lists if that leads a good part of
+    them, while single lists are shared by chance; tied documents form a region.
+    If half of the lists that count are led by documents that it is not tied to, as
+    in a text pieced together from many others, it visits the region of each.
+
+    So no similar pair is missed: of the lists that both share, one may have a first
+    document to which both are tied.  Otherwise one of the two is not tied in half
+    of them, so it visits all those regions; there it meets the other, which is
+    either tied to one of them or not tied in the same half, and visits them, too.
     """
     shared = lists.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    led = lists.join(shared, "hash").groupBy("id", "first").agg(
-        F.count(F.lit(1)).alias("n"), F.any_value("meetings").alias("meetings"))
-    often = led.groupBy("id").agg(F.sum("n").alias("all"), F.any_value("meetings").alias("least")).where(
-        F.col("all") >= F.col("least")).select("id")
-    return led.where((F.col("id") != F.col("first")) & (F.col("n") * _LEADERS >= F.col("meetings"))).join(
-        often, "id", "left_semi").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    led = kept(lists.join(shared, "hash").groupBy("id", "first").agg(
+        F.count(F.lit(1)).alias("n"), F.any_value("meetings").alias("meetings")).withColumn(
+        "tied", (F.col("id") == F.col("first")) | (F.col("n") * _LEADERS >= F.col("meetings"))), "led-lists")
+    often = kept(led.groupBy("id").agg(
+        F.sum("n").alias("all"), F.any_value("meetings").alias("least"),
+        F.coalesce(F.sum(F.when(~F.col("tied"), F.col("n"))), F.lit(0)).alias("loose")).where(
+        F.col("all") >= F.col("least")).select("id", (F.col("loose") * 2 >= F.col("least")).alias("visits")), "often-met")
+    tied = connected(led.where("tied and id != first").join(often, "id", "left_semi").select(
+        F.col("id").alias("a"), F.col("first").alias("b")))
+    loose = led.where("not tied").join(often.where("visits"), "id", "left_semi").select("id", "first")
+    hosts = loose.select("first").distinct().join(often.select(F.col("id").alias("first")), "first", "left_semi")
+    visits = loose.unionByName(hosts.select(F.col("first").alias("id"), "first")).join(
+        tied.select(F.col("id").alias("first"), "component"), "first", "left").select(
+        "id", F.coalesce("component", "first").alias("component"))
+    return kept(tied.unionByName(visits).distinct(), "regions")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -270,7 +285,7 @@ def find_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     equal = kept(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.any_value("sketch").alias("sketch")), "distinct-sets")
     lists = kept(_inverted_lists(equal, _common_hashes(equal, equal.count()), percent / 100), "inverted-lists")
-    regions = connected(_acquainted(lists))
+    regions = _regions(lists)
     sets = _full_sets(docs, regions, shingle_words).dropDuplicates(["id"])
     components = connected(_links(sets, regions, percent))
 

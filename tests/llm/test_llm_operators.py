@@ -123,6 +123,23 @@ def test_near_duplicates_equal_the_comparison_of_all_pairs(spark, monkeypatch, s
     assert [got[i].kept for i in range(len(texts))] == [i == e for i, e in enumerate(expected)]
 
 
+def test_near_copies_of_texts_pieced_together_from_many_others(spark):
+    rng = np.random.default_rng(3)
+    texts, collages = [], []
+    for pool in range(8):
+        sources = [prose(10_000 + 100 * pool + i, 130) for i in range(60)]
+        collage = [word for source in sources for word in source[5:125]]
+        copy = list(collage)
+        for at in rng.integers(0, len(copy), 60):
+            copy[at] = "changed"
+        texts += [" ".join(s) for s in sources]
+        collages += [" ".join(collage), " ".join(copy)]
+    texts += collages
+    got = near_duplicates.find_components(docs_of(spark, texts), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(brute_components(texts, 3, 85)[0]))
+    assert sum(not r.kept for r in got) == 8
+
+
 def test_near_duplicates_of_no_documents_and_of_rows_without_ids(spark):
     assert near_duplicates.find_components(docs_of(spark, [])).count() == 0
     same = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f")],
