@@ -24,16 +24,23 @@ def versions_per_key(df: DataFrame, key: str) -> DataFrame:
                                           F.count(F.lit(1)).alias("versions"))
 
 
+def rows_of_repeated(df: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` (null included) is on two or more rows.
+
+    Counting needs the key column alone, so only these few rows are ever grouped whole.
+    """
+    repeated = df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    return df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
+
+
 def find_duplicate_ids(items: DataFrame, key: str = LINE_ID) -> DataFrame:
     """Non-null ids on two or more rows, with their number of distinct versions."""
-    per_id = versions_per_key(items.where(F.col(key).isNotNull()), key)
-    return per_id.where(F.col("occurrences") >= 2).select(key, "occurrences", "versions")
+    return versions_per_key(rows_of_repeated(items.where(F.col(key).isNotNull()), key), key)
 
 
 def product_catalog_conflicts(products: DataFrame) -> DataFrame:
     """Product ids carried by several catalog rows, with their distinct versions."""
-    per_id = versions_per_key(products, "customer_product_id")
-    return per_id.where(F.col("occurrences") >= 2).select(
+    return versions_per_key(rows_of_repeated(products, "customer_product_id"), "customer_product_id").select(
         "customer_product_id", F.col("occurrences").alias("product_rows"), "versions")
 
 
@@ -57,7 +64,7 @@ def repeated_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 QUARANTINE_COLUMNS = [LINE_ID, "line_total", "received_at", "source_file", "reason"]
 
 
-def quarantine_line_items(items: DataFrame, share_distinct_rows: bool = False) -> tuple[DataFrame, DataFrame]:
+def quarantine_line_items(items: DataFrame, share_repeated: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split line items into (clean, quarantine).
 
     Reasons, in order: 'null_line_total', then 'null_id', then
@@ -66,21 +73,23 @@ def quarantine_line_items(items: DataFrame, share_distinct_rows: bool = False) -
     quarantine keeps every quarantined input row.  The clean table passes the
     load gate by construction.
 
-    Both outputs start from the distinct rows (a shuffle of every row by the
-    whole row).  With ``share_distinct_rows`` that step is written once to the
-    reliable checkpoint folder, so writing both outputs shuffles it once.
+    Only rows of repeated ids are compared whole; rows whose id occurs once are
+    clean as they are.  With ``share_repeated`` the rows of repeated ids are written
+    once to the reliable checkpoint folder, so writing both outputs finds them once.
     """
     null_total = items.where(F.col("line_total").isNull()).withColumn("reason", F.lit("null_line_total"))
     null_id = items.where(F.col("line_total").isNotNull() & F.col(LINE_ID).isNull()) \
         .withColumn("reason", F.lit("null_id"))
     rest = items.where(F.col("line_total").isNotNull() & F.col(LINE_ID).isNotNull())
-    distinct_rest = rest.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_n"))
-    if share_distinct_rows:
-        distinct_rest = reliable_checkpoint(distinct_rest)
-    per_id = distinct_rest.groupBy(LINE_ID).agg(F.count(F.lit(1)).alias("_versions"))
-    conflicted = per_id.where(F.col("_versions") >= 2).select(LINE_ID)
-    conflicting = rest.join(conflicted, LINE_ID, "left_semi").withColumn("reason", F.lit("conflicting_id"))
-    clean = distinct_rest.join(conflicted, LINE_ID, "left_anti").select(*items.columns)
+    repeated = rows_of_repeated(rest, LINE_ID)
+    if share_repeated:
+        repeated = reliable_checkpoint(repeated)
+    versions = repeated.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_n")).select(*items.columns)
+    conflicted = versions.groupBy(LINE_ID).agg(F.count(F.lit(1)).alias("_versions")).where(
+        F.col("_versions") >= 2).select(LINE_ID)
+    conflicting = repeated.join(conflicted, LINE_ID, "left_semi").withColumn("reason", F.lit("conflicting_id"))
+    once = rest.join(repeated.select(LINE_ID).distinct(), LINE_ID, "left_anti").select(*items.columns)
+    clean = once.unionByName(versions.join(conflicted, LINE_ID, "left_anti").select(*items.columns))
     quarantine = (null_total.select(*QUARANTINE_COLUMNS)
                   .unionByName(null_id.select(*QUARANTINE_COLUMNS))
                   .unionByName(conflicting.select(*QUARANTINE_COLUMNS)))

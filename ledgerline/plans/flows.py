@@ -18,10 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators import audit, enrich, marts
+from ledgerline.operators import audit, enrich, marts, quality
 from ledgerline.plans.loads import Load, LoadError, LoadStore
 from ledgerline.plans.models import materialize_replace
-from ledgerline.sources import landing
+from ledgerline.sources import csv_folder, landing
 from ledgerline.sources.schemas import FILE_COLUMNS, TABLE_COLUMNS
 
 REPORT_SCHEMA = ("table_name string, check_name string, column_name string, violations bigint, passed boolean, "
@@ -119,13 +119,11 @@ def end_to_end(store: LoadStore, tables: dict[str, DataFrame], **mart_options) -
 
 def offending_line_items(staged_items: DataFrame) -> DataFrame:
     """Staged line items that fail the gate: null amount, null id, or an id on several rows."""
-    id_counts = staged_items.where(F.col("transaction_line_item_id").isNotNull()) \
-        .groupBy("transaction_line_item_id").agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = staged_items.join(id_counts, "transaction_line_item_id", "left")
-    offends = (F.col("line_total").isNull() | F.col("transaction_line_item_id").isNull() | (F.col("_rows") > 1))
-    return flagged.where(offends).select(
+    no_total, no_id = F.col("line_total").isNull(), F.col(quality.LINE_ID).isNull()
+    repeated = quality.rows_of_repeated(staged_items.where(~no_id), quality.LINE_ID).where(~no_total)
+    return staged_items.where(no_total | no_id).unionByName(repeated).select(
         "transaction_line_item_id", "customer_product_id", "line_total", "received_at", "source_file",
-        F.when(F.col("line_total").isNull(), "no_nulls").otherwise("unique").alias("failed_check"))
+        F.when(no_total, "no_nulls").otherwise("unique").alias("failed_check"))
 
 
 def inspect_rejected_load(store: LoadStore, load_id: str) -> DataFrame:
@@ -176,6 +174,24 @@ def import_file_set(store: LoadStore, files: DataFrame, records: DataFrame, pref
     return load, report
 
 
+def publish_csv_folder(store: LoadStore, folder: str, prefix: str = landing.FEED_PREFIX, multi_line: bool = False,
+                       **load_options) -> tuple[Load, list[tuple]]:
+    """Import a folder of CSV files as one load, audit it, and publish it if every check passes.
+
+    The latest file per table, by its dated name, replaces the table.  A name that does
+    not route, a table without a declared schema, a wrong header or a malformed record
+    raises ValueError before anything is written; failed audits raise :class:`LoadRejected`.
+    ``multi_line`` is needed where quoted fields hold line breaks.
+    """
+    paths = csv_folder.latest_files(csv_folder.list_files(store.spark, folder), prefix)
+    if unknown := [path for table, path in paths.items() if table not in FILE_COLUMNS]:
+        raise ValueError(f"no table for the files {', '.join(sorted(unknown))}")
+    read = {table: csv_folder.read_csv(store.spark, path, table, multi_line) for table, path in paths.items()}
+    if malformed := [paths[t] for t, rows in read.items() if csv_folder.malformed_records(rows)]:
+        raise ValueError(f"malformed records in {', '.join(sorted(malformed))}")
+    return raw_to_staging(store, {t: rows.drop(csv_folder.MALFORMED) for t, rows in read.items()}, **load_options)
+
+
 def retry_rate_limited_tags(store: LoadStore, complete: enrich.Completion, max_rounds: int = 3,
                             table: str = "product_data_enriched", tag_partitions: int = 1, tag_threads: int = 4,
                             sleep=None) -> list[tuple[int, int]]:

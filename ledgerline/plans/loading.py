@@ -350,7 +350,7 @@ def quarantine_line_items(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "quarantine_line_items")
     store.ensure_namespace()
     clean, quarantine = quality.quarantine_line_items(read_table(spark, root, "transaction_line_item"),
-                                                      share_distinct_rows=True)
+                                                      share_repeated=True)
     load = store.begin()
     store.write(load, "transaction_line_item_clean", clean)
     store.write(load, "transaction_line_item_quarantine", quarantine)

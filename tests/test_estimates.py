@@ -72,3 +72,11 @@ def test_classifier_beats_half_on_held_out_rows(spark, request, which):
     assert sum(r["predicted_category"] == r["known_category"] for r in held) >= len(held) / 2
     unlabelled = products.where(F.col("category_name").isNull()).count()
     assert len(out) - len(held) >= unlabelled
+
+
+def test_profile_estimates_are_exact_for_few_values_and_the_empty_text(spark):
+    values = spark.range(5000).selectExpr("if(id % 999 = 0, '', cast(id % 999 AS string)) AS text",
+                                          "cast(null AS bigint) AS nothing", "id")
+    got = {r.column_name: r for r in audit.approx_profile_columns({"t": values}).collect()}
+    assert (got["text"].distinct_estimate, got["nothing"].distinct_estimate, got["nothing"].null_count) == (999, 0, 5000)
+    assert abs(got["id"].distinct_estimate - 5000) < 500
