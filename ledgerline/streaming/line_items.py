@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import TOTAL
 from ledgerline.sources.schemas import table_schema
-from ledgerline.streaming.sinks import compact_changelog, latest_changelog, read_batches, run_available, write_batch
+from ledgerline.streaming.sinks import compact_changelog, file_stream, latest_changelog, read_batches, run_available, write_batch
 
 LINE_ID = "transaction_line_item_id"
 
 
-def line_item_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The line-item feed folder as a stream, oldest files first."""
-    return (spark.readStream.schema(table_schema("transaction_line_item"))
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def line_item_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The line-item feed folder as a stream, oldest files first; None takes all new files at once."""
+    return file_stream(spark, table_schema("transaction_line_item"), folder, files_per_batch)
 
 
 # Running totals per product.
@@ -102,38 +101,27 @@ def read_first_versions(spark: SparkSession, sink: str) -> DataFrame:
 
 # Load-gate counts.
 
-COUNTS_SCHEMA = "rows bigint, null_totals bigint"
-IDS_SCHEMA = "distinct_ids bigint"
+COUNTS_SCHEMA = "transaction_line_item_id string, rows bigint, null_totals bigint"
 
 
-def run_gate_counts(stream: DataFrame, sink: str, checkpoint: str, ids_stream: DataFrame | None = None):
-    """Keep the gate's counts current: rows, null amounts, distinct non-null ids.
+def run_gate_counts(stream: DataFrame, sink: str, checkpoint: str):
+    """Keep rows and null amounts per line id; each batch appends the ids it changed.
 
-    Two queries share the feed: a global count of rows and null amounts, and
-    a deduplication of ids followed by a count (the deduplication state holds
-    each id once).
+    One query feeds both checks, so they always speak of the same batches.
     """
-    counts = stream.agg(F.count(F.lit(1)).alias("rows"),
-                        F.count_if(F.col("line_total").isNull()).alias("null_totals"))
-    ids = (ids_stream or stream).where(F.col(LINE_ID).isNotNull()).select(LINE_ID).dropDuplicates([LINE_ID]) \
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
-    run_available(counts.writeStream.outputMode("complete")
-                  .foreachBatch(lambda df, b: write_batch(df, f"{sink}/counts", b)), f"{checkpoint}/counts")
-    return run_available(ids.writeStream.outputMode("complete")
-                         .foreachBatch(lambda df, b: write_batch(df, f"{sink}/ids", b)), f"{checkpoint}/ids")
+    counts = stream.groupBy(LINE_ID).agg(F.count(F.lit(1)).alias("rows"),
+                                         F.count_if(F.col("line_total").isNull()).alias("null_totals"))
+    return run_available(counts.writeStream.outputMode("update")
+                         .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)), checkpoint)
 
 
 def read_gate_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The two gate checks over everything seen: check_name, violations, passed."""
-    counts = read_batches(spark, f"{sink}/counts", COUNTS_SCHEMA).orderBy(F.desc("batch_id")).limit(1)
-    ids = read_batches(spark, f"{sink}/ids", IDS_SCHEMA).orderBy(F.desc("batch_id")).limit(1)
-    c = counts.collect()
-    i = ids.collect()
-    rows = c[0]["rows"] if c else 0
-    nulls = c[0]["null_totals"] if c else 0
-    distinct = i[0]["distinct_ids"] if i else 0
-    report = [("no_nulls", int(nulls), nulls == 0), ("unique", int(rows - distinct), rows == distinct)]
-    return spark.createDataFrame(report, "check_name string, violations bigint, passed boolean")
+    totals = latest_changelog(spark, sink, COUNTS_SCHEMA, [LINE_ID]).agg(
+        F.coalesce(F.sum("null_totals"), F.lit(0)).alias("no_nulls"),
+        (F.coalesce(F.sum("rows"), F.lit(0)) - F.count(LINE_ID)).alias("unique"))
+    checks = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("violations")) for c in totals.columns])
+    return totals.select(F.inline(checks)).withColumn("passed", F.col("violations") == 0)
 
 
 # Hourly revenue with a lateness allowance.
