@@ -6,6 +6,8 @@ many shingles form a partition, whose size says how many of an item's smallest
 hashes to keep so that every document holding the wanted share of its shingles
 holds one of them.  All shingles of every document are looked up among these
 hashes; each hit is verified by the exact containment of the item's shingles.
+An item with fewer words than a shingle is one shingle of its own length, which
+is looked up among the document's runs of that length.
 """
 
 from __future__ import annotations
@@ -21,12 +23,28 @@ from pyspark.sql import functions as F
 from ledgerline.llm import words
 
 
+def shingle_lengths(texts: pa.Array, size: int) -> list[int]:
+    """The different lengths of the texts' shingles: ``size``, and the word counts of shorter texts."""
+    _, _, first = words.find_words(*words.text_bytes(texts), words.ALPHANUMERIC)
+    return [n for n in np.unique(np.minimum(np.diff(first), size)).tolist() if n]
+
+
+def runs_of_words(texts: pa.Array, lengths: list[int]) -> Iterator[np.ndarray]:
+    """For each text the hashes of all its runs of so many words."""
+    data, at = words.text_bytes(texts)
+    starts, ends, first = words.find_words(data, at, words.ALPHANUMERIC)
+    hashes = words.hash_words(data, starts, ends)
+    runs = [(n, words.shingles(hashes, n)) for n in lengths if n <= len(hashes)]
+    for a, b in zip(first.tolist(), first[1:].tolist()):
+        yield np.concatenate([np.zeros(0, dtype=np.uint64), *(run[a: b - n + 1] for n, run in runs if n <= b - a)])
+
+
 class ItemIndex:
     """Shingle sets of a block of test items and the smallest hashes that find them."""
 
     def __init__(self, ids: list, texts: pa.Array, size: int, threshold: float):
         sets = list(words.shingle_sets(texts, size, words.ALPHANUMERIC))
-        self.size = size
+        self.lengths = shingle_lengths(texts, size)
         self.ids = ids
         self.sets = sets
         self.need = [math.ceil(threshold * len(s) - 1e-9) for s in sets]
@@ -75,10 +93,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold:
 
     Returns ``doc_id``, ``item_id``, ``shared`` (the item's shingles in the
     document), ``n_shingles`` (all of the item) and ``containment``.  A shingle is
-    ``size`` consecutive words, case and punctuation ignored; a shorter text is
-    one shingle of all its words, so a shorter item is found in equal texts
-    only.  Empty and null texts and items match nothing.  Repeated rows give
-    repeated pairs.  Items are taken in blocks of ``block_rows``, each held
+    ``size`` consecutive words, case and punctuation ignored; a shorter item is
+    one shingle of all its words, found wherever these stand in a document.
+    Empty and null texts and items match nothing.  Repeated rows give repeated
+    pairs.  Items are taken in blocks of ``block_rows``, each held
     against all documents, so no task holds more than a block of them.
     """
     doc, item = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
@@ -95,8 +113,7 @@ def _searcher(index: ItemIndex):
         for batch in batches:
             docs, items, shared = [], [], []
             for part in words.blocks(batch, "text"):
-                sequences = words.shingle_sequences(part.column("text"), index.size, words.ALPHANUMERIC)
-                for doc, shingles in zip(part.column("doc_id"), sequences):
+                for doc, shingles in zip(part.column("doc_id"), runs_of_words(part.column("text"), index.lengths)):
                     for item, n in index.search(shingles):
                         docs.append(doc.as_py())
                         items.append(item)
@@ -122,6 +139,6 @@ def _holds_item(index: ItemIndex):
     def holds(texts: pa.Array) -> pa.Array:
         parts = words.blocks(pa.record_batch([texts], ["text"]), "text")
         return pa.array([next(index.search(shingles), None) is not None for part in parts
-                         for shingles in words.shingle_sequences(part.column("text"), index.size, words.ALPHANUMERIC)],
+                         for shingles in runs_of_words(part.column("text"), index.lengths)],
                         pa.bool_())
     return F.arrow_udf(holds, "boolean")

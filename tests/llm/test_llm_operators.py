@@ -163,11 +163,11 @@ def test_leaks_equal_brute_force_containment(spark):
     texts = [*ODD, " ".join(long), " ".join(long[:700]) + ", " + items[1].upper() + "! " + " ".join(long[700:]),
              items[2], " ".join(items[3].split()[:50]), " ".join(items[3].split()[:30]), " ".join(items[2].split()[::-1])]
 
-    def shingles(text):
-        return shingle_set(re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ", lower(text)), 5)
+    def shingles(text, size=5):
+        return shingle_set(re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ", lower(text)), size)
 
-    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items)
-                if shingles(item) and len(shingles(item) & shingles(t)) >= 0.8 * len(shingles(item))}
+    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if shingles(item)
+                and len(shingles(item) & shingles(t, len(min(shingles(item))))) >= 0.8 * len(shingles(item))}
     docs, benchmark = docs_of(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     for rows in (2, 1000):
         found = decontamination.find_leaks(docs, benchmark, block_rows=rows).collect()
@@ -177,6 +177,18 @@ def test_leaks_equal_brute_force_containment(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_long_documents(spark):
+    long = prose(60, 400)
+    items = ["Who wrote Faust?", "forty-two", "Paris", "one two three four"]
+    texts = [" ".join([*long[:200], item.upper(), *long[200:]]) for item in items]
+    texts += [" ".join(long), "wrote who faust", "forty", "two one two three", "Paris"]
+    docs, benchmark = docs_of(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2), (3, 3), (8, 2)]
+    assert {(r.shared, r.n_shingles, r.containment) for r in found} == {(1, 1, 1.0)}
+    assert {r.doc_id for r in decontamination.remove_leaks(docs, benchmark).collect()} == {4, 5, 6, 7}
+
+
 # --- licenses ----------------------------------------------------------------------------------
 
 def test_license_phrases_and_templates(spark):
