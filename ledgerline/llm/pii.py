@@ -21,6 +21,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number by country (ISO 13616); other countries' numbers may have any length.
+_IBAN_LENGTHS = {country: int(length) for length, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK",
+    "21": "CH HR LI LV", "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL",
+    "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR", "27": "BI DJ FR GR IT MC MR SM",
+    "28": "AL AZ BY CY DO GT HN HU LB NI PL SV", "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC",
+    "32": "LC", "33": "RU"}.items() for country in countries.split()}
 
 _DIGITS = re.compile(r"[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
@@ -75,6 +82,23 @@ def _local_char(c: str) -> bool:
     return c.isascii() and (c.isalnum() or c in "._%+-")
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that do not overlap; the words after a number may look like more of its groups."""
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        while end > start and not _is_account(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        m = _IBAN.search(text, max(end, start + 1))
+
+
+def _is_account(span: str) -> bool:
+    size = len(span.replace(" ", ""))
+    return 15 <= size <= 34 and size == _IBAN_LENGTHS.get(span[:2], size) and mod_97(span)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans of each kind that their patterns find and their checks confirm."""
     for start, end in _emails(text):
@@ -90,9 +114,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_NOT_DIGITS.sub("", m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(m[0].replace(" ", "")) <= 34 and mod_97(m[0]):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
 
 
 def find_spans(text: str | None) -> list[Span]:

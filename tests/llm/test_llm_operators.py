@@ -249,6 +249,19 @@ def test_checksums_context_and_masking():
     assert pii.mask("x a@b.de y") == "x [EMAIL] y" and pii.mask(None) is None
 
 
+def test_account_numbers_end_where_other_words_follow():
+    # Made-up or published sample numbers; they only satisfy the checksum.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947",
+               "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    numbers += [n.replace(" ", "") for n in numbers]
+    for number in numbers:
+        for after in ("", " BIC CAIXESBB", " 2024", " AND 1 MORE", ", BIC", " Bank", " EUR 1000 PAID TODAY"):
+            assert pii.mask(f"to {number}{after}") == f"to [IBAN]{after}"
+    assert pii.mask(" ".join(numbers)) == " ".join(["[IBAN]"] * len(numbers))
+    assert pii.mask(f"REF AB12 3456 7890 {numbers[0]}") == "REF AB12 3456 7890 [IBAN]"
+    assert pii.mask("ES91 2100 0418 4502 0005 1333 BIC") == "ES91 2100 0418 4502 0005 1333 BIC"
+
+
 def test_personal_data_report(spark):
     got = pii.report(docs_of(spark, [*ODD, *PERSONAL])).collect()
     assert len(got) == len(ODD) + len(PERSONAL)
