@@ -123,7 +123,8 @@ def find_spans(text: str | None) -> list[Span]:
     spans = []
     for kind, start, end in _proposed(text or ""):
         before = re.findall(r"[\w-]+", text[max(0, start - _WINDOW): start].lower())
-        spans.append(Span(kind, start, end, _CONFIRMED[kind] + _BONUS * (not CONTEXT[kind].isdisjoint(before))))
+        score = _CONFIRMED[kind] + _BONUS * (not CONTEXT[kind].isdisjoint(before))
+        spans.append(Span(kind, start, end, round(score, 2)))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
@@ -164,9 +165,11 @@ def report(docs: DataFrame) -> DataFrame:
     """Count the personal data of every document and list where it stands.
 
     Returns ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256``
-    (digest of the spans of these four kinds) and ``spans`` (those of all kinds),
-    each span as kind:start:end and all joined by commas.  A null text counts as
-    empty; every row is reported, repeated or not; further columns are left out.
+    (digest of the spans of these four kinds), ``spans`` (those of all kinds),
+    each span as kind:start:end and all joined by commas, and ``scores`` (how sure
+    each of ``spans`` is, from 0 to 1, higher with a context word before it).  A
+    null text counts as empty; every row is reported, repeated or not; further
+    columns are left out.
     """
     found = docs.select("doc_id", spans("text").alias("_spans"))
     listed = lambda wanted: F.array_join(F.transform(wanted, lambda s: F.concat_ws(
@@ -175,4 +178,4 @@ def report(docs: DataFrame) -> DataFrame:
     base = F.filter("_spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *(count(kind) for kind in BASE_KINDS),
                         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
-                        listed(F.col("_spans")).alias("spans"))
+                        listed(F.col("_spans")).alias("spans"), F.col("_spans.score").alias("scores"))

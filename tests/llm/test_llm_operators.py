@@ -266,6 +266,14 @@ def test_personal_data_report(spark):
     got = pii.report(docs_of(spark, [*ODD, *PERSONAL])).collect()
     assert len(got) == len(ODD) + len(PERSONAL)
     assert got[0].spans == "" and got[0].base_sha256 == hashlib.sha256(b"").hexdigest()
+    assert got[0].scores == []
+
+
+def test_personal_data_report_gives_the_scores_of_its_spans(spark):
+    # A made-up number that satisfies the checksum of cards.
+    texts = ["pay by card 4111111111111111", "see 4111111111111111 or a@b.de"]
+    got = {r.doc_id: (r.spans, r.scores) for r in pii.report(docs_of(spark, texts)).collect()}
+    assert got == {0: ("card:12:28", [0.9]), 1: ("card:4:20,email:24:30", [0.8, 0.9])}
 
 
 # --- archives ----------------------------------------------------------------------------------
