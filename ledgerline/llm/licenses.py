@@ -1,9 +1,12 @@
 """License scans: phrases by position, and license templates by an exact set-similarity join.
 
-Texts are cut into blocks at blank lines.  A template and a block match when the
-block holds at least ``threshold`` of the template's distinct words.  Words are
-ordered by how often they occur in the whole corpus, rarest first, and three
-filters leave few blocks to compare, without losing a match:
+Texts are cut into blocks at blank lines, and so are license texts, whose every
+paragraph is a template.  A template and a block match when the block holds at
+least ``threshold`` of the template's distinct words within a stretch of twice the
+template's length, and all names of licenses that the template holds: notices of
+different licenses often differ in nothing else, and a long block holds most common
+words somewhere.  Words are ordered by how often they occur in the whole corpus,
+rarest first, and three filters leave few blocks to compare, without losing a match:
 
 * prefix: a matching block holds one of the template's rarest words, since it
   may miss only as many words as the threshold allows;
@@ -16,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +36,17 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Openings of widely used license notices, with their SPDX-like labels.
+
+def _license_texts() -> dict[str, str]:
+    """The terms of widely used licenses by label."""
+    files = resources.files("ledgerline.llm").joinpath("license_texts").iterdir()
+    return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in sorted(files, key=lambda f: f.name)}
+
+
+#: Notices that refer to widely used licenses, and the terms of these licenses, with their labels.
 TEMPLATES = {
-    "apache-notice": "Licensed under the Apache License, Version 2.0",
+    "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+                     "in compliance with the License. You may obtain a copy of the License at",
     "apache-warranty": "Unless required by applicable law or agreed to in writing, software distributed under the "
                        "License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
                        "either express or implied.",
@@ -46,8 +58,15 @@ TEMPLATES = {
     "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                   "associated documentation files, to deal in the Software without restriction",
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License",
+    **_license_texts(),
 }
 
+#: Words that name a license: a block without those of a template belongs to another license.
+NAMES = ["affero", "apache", "attribution", "commons", "creative", "gnu", "lesser", "mozilla"]
+
+#: Paragraphs of a longer text with fewer distinct words, such as headings, say too little to be templates.
+_LEAST_WORDS = 16
+
 _WORD = re.compile(r"[a-z0-9\x80-\U0010ffff]+")
 _BREAK = 10
 
@@ -61,6 +80,25 @@ def _hashes(text: str) -> np.ndarray:
     return np.array([words.hash_word(w) for w in split_words(text)], dtype=np.uint64)
 
 
+def paragraphs(text: str) -> list[str]:
+    """The templates that a text gives: itself if it is one paragraph, else all but its shortest paragraphs."""
+    parts = [p for p in re.split(r"\n\n+", text) if split_words(p)]
+    return parts if len(parts) == 1 else [p for p in parts if len(set(split_words(p))) >= _LEAST_WORDS]
+
+
+def most_together(places: np.ndarray, values: np.ndarray, span: int) -> int:
+    """The most different values that stand within ``span`` consecutive places (given in ascending order)."""
+    order = np.argsort(values, kind="stable")
+    again = values[order][1:] == values[order][:-1]
+    before = np.full(len(values), -1)  # where each value stood last
+    before[order[1:][again]] = order[:-1][again]
+    # Each value is new to the stretches that begin behind its last place, near enough and not after itself.
+    begins = np.maximum(before + 1, np.searchsorted(places, places - span, side="right"))
+    change = np.bincount(begins, minlength=len(values))
+    change[1:] -= 1
+    return int(np.cumsum(change).max(initial=0))
+
+
 def count_words(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
     """How often each word of a vocabulary (sorted hashes) occurs in all texts; one number per word reaches the driver."""
 
@@ -88,14 +126,18 @@ class Join:
     """Templates prepared for the set-similarity join with text blocks."""
 
     def __init__(self, templates: dict[str, str], counts: dict[int, int], threshold: float):
-        self.names = list(templates)
-        known = sorted({int(h) for text in templates.values() for h in _hashes(text)},
+        labelled = [(label, p) for label, text in templates.items() for p in paragraphs(text)]
+        self.labels = [label for label, _ in labelled]
+        known = sorted({int(h) for _, text in labelled for h in _hashes(text)},
                        key=lambda h: (counts.get(h, 0), h))
         self.rank_of = np.array(known, dtype=np.uint64)  # by rank: rarest word first
         order = np.argsort(self.rank_of)
         self.sorted, self.ranks = self.rank_of[order], order
         rank = {h: i for i, h in enumerate(known)}
-        self.sets = [np.array(sorted({rank[int(h)] for h in _hashes(t)}), dtype=np.int64) for t in templates.values()]
+        self.sets = [np.array(sorted({rank[int(h)] for h in _hashes(t)}), dtype=np.int64) for _, t in labelled]
+        self.spans = [2 * len(split_words(t)) for _, t in labelled]
+        names = [rank[h] for h in map(words.hash_word, NAMES) if h in rank]
+        self.names = [np.intersect1d(s, names) for s in self.sets]
         self.need = [math.ceil(threshold * len(s) - 1e-9) for s in self.sets]
         #: For each rank the templates that have it in their prefix, and where.
         self.prefixes: dict[int, list[tuple[int, int]]] = {}
@@ -111,18 +153,23 @@ class Join:
         where = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
         return np.where(self.sorted[where] == hashes, self.ranks[where], -1)
 
-    def match(self, block: np.ndarray, size: int) -> Iterator[tuple[str, float]]:
-        """Templates that a block (ascending known ranks, number of words) contains, and how much of them."""
-        seen = set()
+    def match(self, ranks: np.ndarray) -> Iterator[tuple[str, float]]:
+        """Labels of the templates that a block (rank of each word in order) contains, and how much of them."""
+        places = np.flatnonzero(ranks >= 0)
+        block, seen = np.unique(ranks[places]), set()
         for place, r in enumerate(block.tolist()):
             for t, at in self.prefixes.get(r, ()):
                 need, length = self.need[t], len(self.sets[t])
-                if t in seen or size < need or 1 + min(length - at - 1, len(block) - place - 1) < need:
+                if t in seen or len(ranks) < need or 1 + min(length - at - 1, len(block) - place - 1) < need:
                     continue  # a shared word earlier in both orders would have passed, so nothing is lost
                 seen.add(t)
-                shared = len(np.intersect1d(self.sets[t], block, assume_unique=True))
+                if (len(np.intersect1d(self.sets[t], block, assume_unique=True)) < need
+                        or not np.isin(self.names[t], block).all()):
+                    continue
+                own = places[np.isin(ranks[places], self.sets[t])]
+                shared = most_together(own, ranks[own], self.spans[t])
                 if shared >= need:
-                    yield self.names[t], shared / length
+                    yield self.labels[t], shared / length
 
 
 def _blocks_of(data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -179,8 +226,7 @@ def _scan_part(part: pa.RecordBatch, patterns: list[tuple[str, np.ndarray]], joi
     hits = np.flatnonzero(ranks >= 0)
     for block in np.unique(block_of[hits[join.in_prefix[ranks[hits]]]]).tolist():
         a, b = np.searchsorted(block_of, [block, block + 1])
-        own = np.unique(ranks[a:b])
-        if matches := list(join.match(own[own >= 0], b - a)):
+        if matches := list(join.match(ranks[a:b])):
             contained.setdefault(int(text_of[a]), []).extend(matches)
 
     rows = []

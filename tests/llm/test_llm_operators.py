@@ -197,14 +197,16 @@ def test_license_phrases_and_templates(spark):
              f"intro\n\n{apache.upper()}\n\nend", " ".join(apache.split()[:12]), " ".join(reversed(apache.split()))]
     got = {r.doc_id: r for r in licenses.scan(docs_of(spark, texts)).collect()}
     join_threshold = 0.8
+    templates = [(name, set(licenses.split_words(part))) for name, whole in licenses.TEMPLATES.items()
+                 for part in licenses.paragraphs(whole)]
     for i, text in enumerate(texts):
         own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
         places = [(j, label) for phrase, label in licenses.PHRASES.items() for j in range(len(own))
                   if own[j: j + len(phrase.split())] == phrase.split()]
         base = {label for _, label in places}
-        contained = {name for name, template in licenses.TEMPLATES.items() for block in re.split(r"\n\n", text or "")
-                     if len(set(licenses.split_words(template)) & set(licenses.split_words(block)))
-                     >= join_threshold * len(set(licenses.split_words(template)))}
+        blocks = [set(licenses.split_words(block)) for block in re.split(r"\n\n", text or "")]
+        contained = {name for name, template in templates for block in blocks
+                     if len(template & block) >= join_threshold * len(template)}
         r = got[i]
         assert (r.n_words, r.n_base) == (len(own), len(places))
         assert (r.first_word, r.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
@@ -212,6 +214,28 @@ def test_license_phrases_and_templates(spark):
         assert 0 <= r.score <= 1
 
 
+def test_every_part_of_a_license_is_found_and_no_other_license(spark):
+    mit, bsd, gpl = (licenses.TEMPLATES[name] for name in ("mit-text", "bsd-text", "gpl-3-text"))
+    warranty = mit[mit.index("THE SOFTWARE IS"):]
+    apart = " ".join(f"{word} {' '.join(prose(i, 9))}" for i, word in enumerate(warranty.split()))
+    texts = [warranty, bsd[bsd.index("THIS SOFTWARE IS"):], gpl[gpl.index("  The precise terms"):][:9000],
+             "licensed under the GNU General Public License, version 2.0",
+             licenses.TEMPLATES["apache-notice"].replace("Apache", "Educational Community"),
+             licenses.TEMPLATES["apache-notice"], " ".join([*prose(1, 3000), warranty, *prose(2, 3000)]), apart]
+    got = {r.doc_id: r.labels for r in licenses.scan(docs_of(spark, texts)).collect()}
+    assert "gpl-3-text" in got.pop(2).split(",")
+    assert got == {0: "mit-text", 1: "bsd-text", 3: "gpl", 4: "", 5: "apache,apache-notice", 6: "mit-text", 7: ""}
+
+
+def test_most_values_together_equals_trying_every_stretch():
+    rng = np.random.default_rng(1)
+    for _ in range(50):
+        places, span = np.flatnonzero(rng.random(60) < 0.5), int(rng.integers(1, 30))
+        values = rng.integers(0, 8, len(places))
+        expected = max((len(set(values[(places >= p) & (places < p + span)])) for p in places), default=0)
+        assert licenses.most_together(places, values, span) == expected
+
+
 # --- personal data -----------------------------------------------------------------------------
 
 # Made-up addresses and numbers; the cards and accounts only satisfy their checksums.
