@@ -299,6 +299,19 @@ def find_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id, with all columns as they were."""
-    gone = find_components(docs, shingle_words, percent).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, that with the smallest id, with all columns as they were.
+
+    Of rows that repeat an id and its text one stays.  Rows without an id are
+    grouped like all others and give way to those with one; for this a 62-bit hash
+    of their text serves as their id.  Rows without an id or words all stay.
+    """
+    by_text = F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("text"), 2))
+    has_words = F.col("text").rlike(r"[^ \t\n\x0B\f\r]")
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.when(has_words, by_text)))
+    groups = find_components(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, percent)
+    gone = kept(groups.where("not kept").select(F.col("doc_id").alias("_key")), "near-copies")
+    repeated = kept(keyed.where("_key is not null").groupBy("_key").count().where("count > 1").select("_key"),
+                    "repeated-ids")
+    left = keyed.join(gone, "_key", "left_anti")
+    return (left.join(repeated, "_key", "left_anti").select(*docs.columns)
+            .unionAll(left.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)))

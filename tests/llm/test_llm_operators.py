@@ -148,6 +148,19 @@ def test_near_duplicates_of_no_documents_and_of_rows_without_ids(spark):
     assert len(got) == 4 and all(r.kept for r in got)
 
 
+def test_one_row_stays_of_repeated_rows_and_of_equal_texts_without_ids(spark):
+    a, b, c = (" ".join(prose(i, 40)) for i in (1, 2, 3))
+    rows = [(4, a), (4, a), (None, a), (9, a + " more"), (None, b), (None, b), (None, b + " more"), (5, c), (None, None),
+            (None, " "), (6, ""), (7, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, source string")
+    left = near_duplicates.keep_first(docs)
+    got = [(r.doc_id, r.text) for r in left.collect()]
+    assert left.columns == docs.columns
+    assert sum(i is None and (t or "").startswith(b) for i, t in got) == 1
+    assert sorted((r for r in got if not (r[1] or "").startswith(b)), key=str) == sorted(
+        [(4, a), (5, c), (None, None), (None, " "), (6, ""), (7, "")], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(8, 40)]
