@@ -63,7 +63,7 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Cut all documents into training sequences and list the pieces with a checksum of their token ids."""
     packed = packing.pack(read_table(spark, root, "documents"), read_tokenizer())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", "place")
 
 
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

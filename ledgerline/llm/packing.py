@@ -3,21 +3,25 @@
 A document's tokens are cut into pieces whose lengths are the powers of two
 that add up to its token count: as many of the longest as fit, then one for
 each binary digit of the rest.  Each piece is a training sequence of its own,
-so no sequence crosses documents and none needs padding; sequences of equal
-length form a bucket and can be batched together.
+so no sequence crosses documents and none needs padding.  Sequences of equal
+length form a bucket and are numbered within it without gaps, so ``place`` divided
+by a batch size gives the batch.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words
+from ledgerline.llm.storage import kept
 
 #: Encoded words a task keeps before it starts anew, to bound its memory.
 _KNOWN_WORDS = 1_000_000
@@ -112,8 +116,9 @@ def pack(docs: DataFrame, tokenizer_json: str, longest: int = 2048, end_id: int
 
     Returns a row per sequence: ``doc_id``, ``start`` (the document's tokens
     before it), ``length``, ``ids`` (little-endian 32-bit token ids),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` (0: a sequence starts with
-    its piece).  ``end_id`` ends each document, so one with a null or empty
+    ``doc_tokens``, ``sequence_id``, ``offset`` (0: a sequence starts with its
+    piece) and ``place`` (number among the sequences of this length, from 0).
+    The sequences are written once, so that their places hold.  ``end_id`` ends each document, so one with a null or empty
     text is a single token.  Repeated rows and null ids are packed like any
     other row; further columns are left out.
     """
@@ -121,7 +126,7 @@ def pack(docs: DataFrame, tokenizer_json: str, longest: int = 2048, end_id: int
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder, task, places = _encoder(tokenizer_json), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for part in words.blocks(batch, "text"):
                 ids, at = encoder.encode(part.column("text"))
@@ -130,15 +135,21 @@ def pack(docs: DataFrame, tokenizer_json: str, longest: int = 2048, end_id: int
                     tokens = ids[a:b].tobytes() + end_id.to_bytes(4, "little")
                     start, n = 0, b - a + 1
                     for length in split_lengths(n, longest):
-                        rows.append((doc, start, length, tokens[4 * start: 4 * (start + length)], n))
+                        rows.append((doc, start, length, tokens[4 * start: 4 * (start + length)], n, task, places[length]))
                         start += length
+                        places[length] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in
-                     zip(zip(*rows), [batch.column("doc_id").type, pa.int64(), pa.int64(), pa.binary(), pa.int64()])],
-                    ["doc_id", "start", "length", "ids", "doc_tokens"])
+                     zip(zip(*rows), [batch.column("doc_id").type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3])],
+                    ["doc_id", "start", "length", "ids", "doc_tokens", "task", "place"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    pieces = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        cut, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint")
-    return pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"),
-                         F.lit(0).cast("bigint").alias("offset"))
+    pieces = kept(docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+        cut, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, task bigint, place bigint"),
+        "sequences")
+    # At most one row per task and length: how many sequences of this length earlier tasks cut.
+    earlier = pieces.groupBy("length", "task").agg(F.count("*").alias("n")).select(
+        "length", "task", (F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")).alias("earlier"))
+    return pieces.join(F.broadcast(earlier), ["length", "task"]).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
+        F.lit(0).cast("bigint").alias("offset"), (F.col("earlier") + F.col("place")).alias("place"))

@@ -396,6 +396,15 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     assert sum(packing.split_lengths(12345, 2048)) == 12345
 
 
+def test_sequences_of_equal_length_are_numbered_without_gaps(spark):
+    docs = docs_of(spark, [" ".join(prose(i, 20 + 7 * i)) for i in range(40)]).repartition(5)
+    buckets = {}
+    for r in packing.pack(docs, read_tokenizer(), longest=64).collect():
+        buckets.setdefault(r.length, []).append(r.place)
+    assert len(buckets) == 7
+    assert all(sorted(places) == list(range(len(places))) for places in buckets.values())
+
+
 # --- sharding ----------------------------------------------------------------------------------
 
 def test_shards_match_the_mixture(spark, scratch):
