@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, licenses, near_duplicates, packing, pii, quality, sharding, vector_search, warc
+from ledgerline.llm import (compression, decontamination, filter_audit, licenses, near_duplicates, packing, pii, quality,
+                            sharding, vector_search, warc)
 from ledgerline.llm.storage import kept
 from ledgerline.sources.tables import read_table
 
@@ -81,3 +82,13 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other (85 % of their three-word shingles), and which one stays?"""
     return near_duplicates.find_components(read_table(spark, root, "documents"), shingle_words=3, percent=85)
+
+
+def judge_compression(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are neither too short, nor repetitive, nor incompressible?"""
+    return compression.judge(read_table(spark, root, "documents"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What does each of five filters remove, waste and lose per source, in every order of application?"""
+    return filter_audit.audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

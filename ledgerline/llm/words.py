@@ -28,6 +28,7 @@ ALPHANUMERIC = _table(lambda b: b >= 0x80 or chr(b).isalnum())
 
 #: Lower-cases A-Z and leaves every other byte.
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint64)
+_AS_IT_IS = np.arange(256, dtype=np.uint64)
 
 # Polynomial base (odd, so it has an inverse modulo 2**64) and mixing constants.
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -81,8 +82,9 @@ def find_words(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray) -> tupl
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, at)
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word with A-Z lower-cased."""
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word, or other stretch of bytes, with A-Z lower-cased unless ``fold_case`` is off."""
+    letters = _LOWER if fold_case else _AS_IT_IS
     out = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
@@ -91,7 +93,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         n = int(ends[j - 1] - first)
         up, down = (_UP, _DOWN) if n <= _SPAN else (_powers(_BASE, n + 1), _powers(_INVERSE, n + 1))
         sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((_LOWER[data[first: first + n]] + np.uint64(1)) * up[:n], out=sums[1:])
+        np.cumsum((letters[data[first: first + n]] + np.uint64(1)) * up[:n], out=sums[1:])
         a, b = starts[i:j] - first, ends[i:j] - first
         out[i:j] = (sums[b] - sums[a]) * down[a]
         i = j
@@ -104,6 +106,11 @@ def hash_word(word: str) -> int:
     return int(hash_words(data, np.array([0]), np.array([len(data)]))[0])
 
 
+def per_text(marked: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many entries are true in each stretch ``marked[at[i]:at[i+1]]``."""
+    return np.diff(np.searchsorted(np.flatnonzero(marked), at))
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of ``size`` words; of the whole sequence if it is shorter; none without words."""
     n = min(size, len(words))
