@@ -152,7 +152,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
 
     The texts are read again instead of storing every document's set.  A bitmap
     of fixed size, by hashed id, tells the tasks which ones are worth it; the
-    few others it lets pass match nothing later on.
+    few others it lets pass match nothing later on.  Only rows whose id is
+    repeated are compared to find one of each, on the texts, before sets are built.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(_PARTNER_BITS))
     maps = (wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
@@ -172,10 +173,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.list_(pa.int64()))],
                                                  ["id", "shingles"])
 
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").select(
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
+    repeated = kept(texts.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    if not repeated.isEmpty():
+        texts = texts.join(repeated, "id", "left_anti").unionByName(
+            texts.join(repeated, "id", "left_semi").dropDuplicates(["id"]))
+    return texts.select(
         "id", F.col("text").cast("binary").alias("text"), F.bitmap_bucket_number(slot).alias("bucket"),
-        F.bitmap_bit_position(slot).alias("bit"))
-    return texts.mapInArrow(read, "id bigint, shingles array<bigint>")
+        F.bitmap_bit_position(slot).alias("bit")).mapInArrow(read, "id bigint, shingles array<bigint>")
 
 
 class _Block:
@@ -286,8 +291,7 @@ def find_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min("doc_id").alias("id"), F.any_value("sketch").alias("sketch")), "distinct-sets")
     lists = kept(_inverted_lists(equal, _common_hashes(equal, equal.count()), percent / 100), "inverted-lists")
     regions = _regions(lists)
-    sets = _full_sets(docs, regions, shingle_words).dropDuplicates(["id"])
-    components = connected(_links(sets, regions, percent))
+    components = connected(_links(_full_sets(docs, regions, shingle_words), regions, percent))
 
     grouped = equal.select("digest", "id").join(components, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))

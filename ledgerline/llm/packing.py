@@ -26,6 +26,9 @@ from ledgerline.llm.storage import kept
 #: Encoded words a task keeps before it starts anew, to bound its memory.
 _KNOWN_WORDS = 1_000_000
 
+#: Words that the tokenizer encodes in one call; it takes far more memory than the text itself.
+_WORDS_A_CALL = 2_000
+
 #: A character that is one token of its own between spaces.
 _MARK = "\x01"
 
@@ -66,7 +69,11 @@ class WordEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def _encode_words(self, new: list[str]) -> list[np.ndarray]:
-        """Ids of many words in one call, told apart by a mark between them."""
+        """Ids of many words."""
+        return [ids for i in range(0, len(new), _WORDS_A_CALL) for ids in self._encode_together(new[i: i + _WORDS_A_CALL])]
+
+    def _encode_together(self, new: list[str]) -> list[np.ndarray]:
+        """Ids of some words in one call, told apart by a mark between them."""
         ids = self._ids(f" {_MARK} ".join("" if _MARK in w else w for w in new))
         parts = np.split(ids, np.flatnonzero(ids == self._mark))
         return [self._ids(w) if _MARK in w else part[i > 0:] for i, (w, part) in enumerate(zip(new, parts))]
