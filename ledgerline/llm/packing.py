@@ -62,7 +62,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._known = np.zeros(0, dtype=np.uint64)  # ascending
-        self._begins, self._sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._begins, self._sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.uint32)
         self._pool = np.zeros(0, dtype="<u4")
 
     def _ids(self, text: str) -> np.ndarray:
@@ -102,11 +102,12 @@ class WordEncoder:
             known = np.concatenate([self._known, distinct[~there]])
             order = np.argsort(known, kind="stable")
             self._known = known[order]
-            self._begins = np.concatenate([self._begins, len(self._pool) + np.cumsum(sizes) - sizes])[order]
-            self._sizes = np.concatenate([self._sizes, sizes])[order]
+            begins = len(self._pool) + np.cumsum(sizes) - sizes
+            self._begins = np.concatenate([self._begins, begins.astype(np.uint32)])[order]
+            self._sizes = np.concatenate([self._sizes, sizes.astype(np.uint32)])[order]
             self._pool = np.concatenate([self._pool, *ids])
             place, _ = self._places(distinct)
-        counts = self._sizes[place][which]
+        counts = self._sizes[place].astype(np.int64)[which]
         stops = np.concatenate([[0], np.cumsum(counts)])
         index = np.repeat(self._begins[place][which] - stops[:-1], counts) + np.arange(stops[-1])
         return self._pool[index], stops[first]

@@ -9,6 +9,7 @@ character classes over ASCII exactly.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,7 +138,15 @@ def shingle_sets(texts: pa.Array, size: int, word_bytes: np.ndarray) -> Iterator
     return map(np.unique, shingle_sequences(texts, size, word_bytes))
 
 
-def blocks(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def _return_memory() -> None:
+    """Give freed memory back to the system: Python workers serve many tasks and would keep each one's peak."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def blocks(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most_bytes`` of text in ``column`` (or one longer text)."""
     _, at = text_bytes(batch.column(column))
     i = 0
@@ -145,3 +154,4 @@ def blocks(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Ite
         j = max(i + 1, int(np.searchsorted(at, at[i] + most_bytes, side="right")) - 1)
         yield batch.slice(i, j - i)
         i = j
+    _return_memory()
