@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import TOTAL, scaled_sum
+from ledgerline.functions.money import GRAND_TOTAL, TOTAL, scaled_sum
 from ledgerline.functions.ordering import revenue_first
 from ledgerline.operators.marts import catalog_versions
+from ledgerline.operators.skew import join_per_key
 
 
 def _product_sales(items: DataFrame, extra_keys: list = ()) -> DataFrame:
@@ -207,6 +208,45 @@ def invoice_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def arrival_vs_sale_revenue(items: DataFrame) -> DataFrame:
+    """Lines and revenue per UTC day by sale date and by arrival date, and how much late rows shift.
+
+    Every line item counts once on its sale day and once on its arrival day; a day
+    without lines of one kind has 0 of them and no revenue.
+    """
+    days = items.select("line_total", F.inline(F.array(
+        F.struct(F.to_date("transaction_ts").alias("calendar_date"), F.lit(True).alias("sold")),
+        F.struct(F.to_date("received_at").alias("calendar_date"), F.lit(False).alias("sold")))))
+    sold, arrived = F.when(F.col("sold"), F.col("line_total")), F.when(~F.col("sold"), F.col("line_total"))
+    return days.where("calendar_date is not null").groupBy("calendar_date").agg(
+        F.count_if("sold").alias("sale_lines"), F.sum(sold).cast(TOTAL).alias("sale_revenue"),
+        F.count_if(~F.col("sold")).alias("arrival_lines"), F.sum(arrived).cast(TOTAL).alias("arrival_revenue")
+    ).withColumn("revenue_shift", (F.coalesce("arrival_revenue", F.lit(0)) - F.coalesce("sale_revenue", F.lit(0))).cast(TOTAL))
+
+
+def product_margins(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue less cost of the units sold per catalog product, and its sales below cost.
+
+    A product's cost is its one distinct non-null ``unit_cost``; without one, or with
+    several, its margin and sales below cost are unknown.  Lines lacking a quantity or
+    an amount are left out; returns lower the sums.
+    """
+    costs = products.where("customer_product_id is not null").groupBy("customer_product_id").agg(
+        F.when(F.min("unit_cost") == F.max("unit_cost"), F.min("unit_cost")).alias("unit_cost"))
+    lines = items.where("customer_product_id is not null and order_quantity is not null and line_total is not null").select(
+        "customer_product_id", "order_quantity", "line_total")
+    sold = lines.groupBy("customer_product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    priced = join_per_key(lines, costs.join(sold, "customer_product_id"), ["customer_product_id"], "_lines", lines.count())
+    below = (F.col("order_quantity") > 0) & (F.col("line_total") < F.col("order_quantity") * F.col("unit_cost"))
+    totals = priced.groupBy("customer_product_id", "unit_cost").agg(
+        F.sum("order_quantity").alias("units_sold"), F.sum("line_total").cast(TOTAL).alias("revenue"),
+        F.count_if(below).alias("_below"))
+    return totals.select(
+        "customer_product_id", "unit_cost", "units_sold", "revenue",
+        (F.col("revenue") - F.col("units_sold") * F.col("unit_cost")).cast(GRAND_TOTAL).alias("margin"),
+        F.when(F.col("unit_cost").isNotNull(), F.col("_below")).alias("below_cost_lines"))
+
+
 # Expected-result SQL (DuckDB).
 
 _PAIRS = ("FROM transaction_line_item t JOIN product_data p "
@@ -322,3 +362,24 @@ SELECT transaction_id, count(*)::BIGINT AS line_count,
        min(transaction_ts) AS first_ts, max(transaction_ts) AS last_ts
 FROM transaction_line_item GROUP BY transaction_id
 """
+
+ARRIVAL_VS_SALE_REVENUE_SQL = """
+WITH d AS (SELECT transaction_ts::DATE AS calendar_date, line_total AS sold, NULL AS arrived, 1 AS s, 0 AS a
+           FROM transaction_line_item
+           UNION ALL SELECT received_at::DATE, NULL, line_total, 0, 1 FROM transaction_line_item)
+SELECT calendar_date, sum(s)::BIGINT AS sale_lines, sum(sold)::DECIMAL(28,4) AS sale_revenue,
+       sum(a)::BIGINT AS arrival_lines, sum(arrived)::DECIMAL(28,4) AS arrival_revenue,
+       (coalesce(sum(arrived), 0) - coalesce(sum(sold), 0))::DECIMAL(28,4) AS revenue_shift
+FROM d GROUP BY calendar_date
+"""
+
+PRODUCT_MARGINS_SQL = """
+WITH c AS (SELECT customer_product_id, CASE WHEN count(DISTINCT unit_cost) = 1 THEN min(unit_cost) END AS unit_cost
+           FROM product_data GROUP BY customer_product_id)
+SELECT t.customer_product_id, c.unit_cost, sum(order_quantity)::BIGINT AS units_sold, sum(line_total)::DECIMAL(28,4) AS revenue,
+       (sum(line_total) - sum(order_quantity)::BIGINT * c.unit_cost)::DECIMAL(38,4) AS margin,
+       CASE WHEN c.unit_cost IS NOT NULL
+            THEN count(*) FILTER (WHERE order_quantity > 0 AND line_total < order_quantity * c.unit_cost) END AS below_cost_lines
+FROM transaction_line_item t JOIN c ON t.customer_product_id = c.customer_product_id
+WHERE order_quantity IS NOT NULL AND line_total IS NOT NULL GROUP BY t.customer_product_id, c.unit_cost
+"""

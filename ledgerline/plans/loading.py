@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.prompt import PROMPT_HEAD, PROMPT_TAIL
-from ledgerline.operators import enrich, marts, quality
+from ledgerline.operators import enrich, marts, quality, suppliers
 from ledgerline.plans import flows, models
 from ledgerline.plans.loads import LoadError, LoadStore
 from ledgerline.session import work_dir
@@ -144,6 +144,17 @@ def top_selling_suppliers(spark: SparkSession, root: str) -> DataFrame:
         totals, read_table(spark, root, "supplier_sku_lookup")))
 
 
+def resolve_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Write which ids belong to one supplier as a table; report each real supplier's revenue once."""
+    store = _store(spark, "resolve_suppliers")
+    store.ensure_namespace()
+    lookup = read_table(spark, root, "supplier_sku_lookup")
+    groups = models.materialize_replace(store, "supplier_groups", suppliers.supplier_groups(lookup))
+    totals = marts.top_selling_products(
+        read_table(spark, root, "transaction_line_item"), read_table(spark, root, "product_data"), ordered=False)
+    return suppliers.resolve_suppliers(totals, lookup, groups)
+
+
 def materialize_replace(spark: SparkSession, root: str) -> DataFrame:
     """Store top_selling_products twice, each replacing the last, and read it back."""
     store = _store(spark, "materialize_replace")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import analytics, approx, audit, classify, marts, quality
+from ledgerline.operators import analytics, approx, audit, classify, marts, opportunities, quality
 from ledgerline.sources.tables import INPUT_COLUMNS, INPUT_TABLES, read_table, read_tables
 
 
@@ -140,6 +140,28 @@ def revenue_by_country_segment(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_by_country_segment(_items(spark, root), read_table(spark, root, "account"))
 
 
+def arrival_vs_sale_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per day by sale date and by arrival date, side by side."""
+    return analytics.arrival_vs_sale_revenue(_items(spark, root))
+
+
+def product_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost and margin per catalog product, with its sales below cost."""
+    return analytics.product_margins(_items(spark, root), _products(spark, root))
+
+
+def pricing_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    """Which accounts pay less than their peers for the same products, and how much does it cost?"""
+    return opportunities.pricing_opportunities(_items(spark, root), read_table(spark, root, "account"))
+
+
+def cross_sell_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    """Categories that an account never bought although half of its segment's buyers did."""
+    return opportunities.cross_sell_opportunities(
+        _items(spark, root), _products(spark, root), read_table(spark, root, "account"),
+        read_table(spark, root, "product_category"))
+
+
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lines, products, units, revenue and time span per invoice."""
     return analytics.invoice_totals(_items(spark, root))
