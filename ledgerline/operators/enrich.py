@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.prompt import SYSTEM_MESSAGE, description_of, render_prompt
@@ -111,6 +111,15 @@ def enrich_products(products: DataFrame, complete: Completion, partitions: int =
     return tags, attach_tags(products, tags)
 
 
+def single_tags(answer: str) -> Column:
+    """The distinct tags in an answer: parts between commas, lower-cased, without outer spaces and double quotes.
+
+    Null answers and error texts give no tags.
+    """
+    parts = F.transform(F.split(answer, ","), lambda tag: F.lower(F.btrim(tag, F.lit(' "'))))
+    return F.when(~F.col(answer).startswith("Error: "), F.array_distinct(F.array_remove(parts, "")))
+
+
 # Completion functions.
 
 _WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*")
@@ -129,6 +138,11 @@ def keyword_tags(prompt: str) -> str:
     return ", ".join(w.title() for w in seen)
 
 
+def long_word_tags(prompt: str) -> str:
+    """A still simpler stand-in: the description's runs of four or more ASCII letters, as they come."""
+    return ", ".join(re.findall(r"(?<![A-Za-z])[A-Za-z]{4,}", description_of(prompt)))
+
+
 class ChatCompletions:
     """A chat-completions HTTP endpoint as a completion function.
 

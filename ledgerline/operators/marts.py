@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import GRAND_TOTAL, TOTAL, scaled_sum
 from ledgerline.functions.ordering import revenue_first
+from ledgerline.operators import enrich
 from ledgerline.operators.ranking import rank_rows
 
 PRODUCT_KEYS = ["customer_product_id", "product_name", "sku", "category_name"]
@@ -154,6 +155,19 @@ def top_k(totals: DataFrame, k: int = 10) -> DataFrame:
         .orderBy("revenue_rank")
 
 
+def revenue_by_tag(items: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Products, lines and revenue behind every single tag of the enriched products.
+
+    Each pair of a line item and a product row counts in full for every distinct tag of
+    the row.  Sales are summed per product before they meet the tags.
+    """
+    tagged = enriched.select("customer_product_id", F.explode(enrich.single_tags("llm_tags")).alias("tag")).groupBy(
+        "customer_product_id", "tag").agg(F.count(F.lit(1)).alias("_copies"))
+    return sum_by_product(items).join(tagged, "customer_product_id").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("product_count"), F.sum(F.col("line_count") * F.col("_copies")).alias("line_count"),
+        scaled_sum("total_revenue", "_copies", TOTAL).alias("total_revenue"))
+
+
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly (case and spaces count)."""
     return df.where(F.col(column) == F.lit(value))
@@ -225,3 +239,14 @@ FROM ps ORDER BY revenue_rank
 TOP_K_SQL = "SELECT * FROM (" + SORT_BY_REVENUE_SQL + ") WHERE revenue_rank <= 10 ORDER BY revenue_rank"
 
 FILTER_EQUALS_SQL = "SELECT * FROM product_data WHERE category_name = 'Retail'"
+
+#: The tags are the long words of the descriptions, as a simple stand-in for a model finds them.
+REVENUE_BY_TAG_SQL = """
+WITH p AS (SELECT row_number() OVER () AS i, customer_product_id,
+                  unnest(list_distinct(list_transform(list_filter(
+                      regexp_extract_all(description, '[A-Za-z]+'), lambda w: length(w) >= 4), lambda w: lower(w)))) AS tag
+           FROM product_data)
+SELECT p.tag, count(DISTINCT t.customer_product_id) AS product_count, count(*) AS line_count,
+       sum(t.line_total)::DECIMAL(28,4) AS total_revenue
+FROM transaction_line_item t JOIN p ON t.customer_product_id = p.customer_product_id GROUP BY p.tag
+"""

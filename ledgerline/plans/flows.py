@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import audit, enrich, marts, quality
+from ledgerline.plans import tagging
 from ledgerline.plans.loads import Load, LoadError, LoadStore
 from ledgerline.plans.models import materialize_replace
 from ledgerline.sources import csv_folder, landing
@@ -71,8 +72,8 @@ def staging_to_marts(store: LoadStore, complete: enrich.Completion = enrich.keyw
     """Build and publish the three marts from the current published inputs.
 
     Inputs are resolved once, at the start.  Each mart is written, then read
-    back by the next step, so model calls happen exactly once per distinct
-    description.  On any failure the marts load is recorded as failed and the
+    back by the next step.  The model's answers are stored batch by batch and kept
+    for later runs, so it is called once per distinct description.  On any failure the marts load is recorded as failed and the
     published marts stay as they were.  Returns the published top suppliers.
     """
     items = store.read("transaction_line_item")
@@ -81,11 +82,9 @@ def staging_to_marts(store: LoadStore, complete: enrich.Completion = enrich.keyw
     load = store.begin(load_id)
     try:
         kwargs = {"sleep": sleep} if sleep else {}
-        tags = enrich.tag_descriptions(enrich.distinct_descriptions(products).select("description"), complete,
-                                       tag_partitions, tag_threads, **kwargs)
-        store.write(load, "_description_tags", tags)
-        enriched = enrich.attach_tags(products, store.read_load("_description_tags", load.load_id))
-        store.write(load, "product_data_enriched", enriched)
+        tags = tagging.answer_descriptions(store, products, complete, run=load.load_id, partitions=tag_partitions,
+                                           threads=tag_threads, **kwargs)
+        store.write(load, "product_data_enriched", enrich.attach_tags(products, tags))
         _after(after_step, "product_data_enriched")
         enriched = store.read_load("product_data_enriched", load.load_id)
         totals = marts.top_selling_products(items, enriched, ordered=True)
@@ -97,7 +96,6 @@ def staging_to_marts(store: LoadStore, complete: enrich.Completion = enrich.keyw
     except Exception:
         store.reject(load, "failed")
         raise
-    load.row_counts.pop("_description_tags", None)
     store.publish(load)
     return store.read("top_selling_suppliers")
 
@@ -133,6 +131,25 @@ def inspect_rejected_load(store: LoadStore, load_id: str) -> DataFrame:
     return offending_line_items(store.read_load("transaction_line_item", load_id))
 
 
+QUARANTINE_TABLE = "quarantined_line_items"
+
+
+def repair_rejected_load(store: LoadStore, load_id: str) -> Load:
+    """Publish a new load that holds all of a rejected one but its bad line items.
+
+    The rejected load is read by its id and stays as it is.  Its bad line items, with
+    the reason for each, replace the table ``QUARANTINE_TABLE``; the others, exact
+    repeats once, and the load's other tables are staged anew, audited and published
+    together.  Raises :class:`LoadRejected` if they fail all the same.
+    """
+    if not store.load_tables(load_id, "rejected"):
+        raise LookupError(f"load {load_id!r} is not a rejected load")
+    tables = store.tables(load_id)
+    clean, quarantine = quality.quarantine_line_items(tables["transaction_line_item"], share_repeated=True)
+    materialize_replace(store, QUARANTINE_TABLE, quarantine)
+    return raw_to_staging(store, {**tables, "transaction_line_item": clean})[0]
+
+
 IMPORT_REPORT_SCHEMA = ("table_name string, path string, data_records bigint, malformed bigint, "
                         "imported_rows bigint, refused boolean")
 
@@ -174,14 +191,14 @@ def import_file_set(store: LoadStore, files: DataFrame, records: DataFrame, pref
     return load, report
 
 
-def publish_csv_folder(store: LoadStore, folder: str, prefix: str = landing.FEED_PREFIX, multi_line: bool = False,
-                       **load_options) -> tuple[Load, list[tuple]]:
+def publish_csv_folder(store: LoadStore, folder: str, prefix: str = landing.FEED_PREFIX,
+                       multi_line: bool | None = None, **load_options) -> tuple[Load, list[tuple]]:
     """Import a folder of CSV files as one load, audit it, and publish it if every check passes.
 
     The latest file per table, by its dated name, replaces the table.  A name that does
     not route, a table without a declared schema, a wrong header or a malformed record
     raises ValueError before anything is written; failed audits raise :class:`LoadRejected`.
-    ``multi_line`` is needed where quoted fields hold line breaks.
+    ``multi_line`` is needed where quoted fields hold line breaks, which is found out by default.
     """
     paths = csv_folder.latest_files(csv_folder.list_files(store.spark, folder), prefix)
     if unknown := [path for table, path in paths.items() if table not in FILE_COLUMNS]:

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.prompt import PROMPT_HEAD, PROMPT_TAIL
-from ledgerline.operators import enrich, marts, quality, suppliers
-from ledgerline.plans import flows, models
+from ledgerline.operators import compare, enrich, marts, quality, suppliers
+from ledgerline.plans import flows, models, tagging
 from ledgerline.plans.loads import LoadError, LoadStore
 from ledgerline.session import work_dir
 from ledgerline.sources import landing
-from ledgerline.sources.tables import SALES_TABLES, read_table, read_tables
+from ledgerline.sources.tables import INPUT_COLUMNS, SALES_TABLES, read_table, read_tables
+
+LINE_ITEMS = "transaction_line_item"
 
 #: Model calls in flight: partitions x threads per task.
 TAG_PARTITIONS = 8
@@ -126,6 +128,30 @@ def inspect_rejected_load(spark: SparkSession, root: str) -> DataFrame:
         return flows.inspect_rejected_load(store, rejected.load_id)
 
 
+def repair_rejected_load(spark: SparkSession, root: str) -> DataFrame:
+    """Run the audited load; if rejected, publish it without its bad line items.  Build the marts from it."""
+    store = _store(spark, "repair_rejected_load")
+    try:
+        flows.raw_to_staging(store, _inputs(spark, root))
+    except flows.LoadRejected as rejected:
+        flows.repair_rejected_load(store, rejected.load_id)
+    return flows.staging_to_marts(store, **_mart_options())
+
+
+#: Arrival times between which the two loads compared by compare_loads overlap.
+OLD_LOAD_ENDS, NEW_LOAD_BEGINS = "2024-10-01 00:00:00", "2024-04-01 00:00:00"
+
+
+def compare_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Stage line items received before October and those received from April on as two loads, and compare them."""
+    store = _store(spark, "compare_loads")
+    items, received = read_table(spark, root, LINE_ITEMS), F.col("received_at")
+    old = store.stage({LINE_ITEMS: items.where(received < F.lit(OLD_LOAD_ENDS).cast("timestamp_ntz"))})
+    new = store.stage({LINE_ITEMS: items.where(received >= F.lit(NEW_LOAD_BEGINS).cast("timestamp_ntz"))})
+    return compare.compare_versions(
+        store.read_load(LINE_ITEMS, old.load_id), store.read_load(LINE_ITEMS, new.load_id), quality.LINE_ID)
+
+
 def top_selling_products(spark: SparkSession, root: str) -> DataFrame:
     """Write units and revenue of every product group with sales as a table and return what was stored."""
     store = _store(spark, "top_selling_products")
@@ -227,12 +253,17 @@ def product_data_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Tag every product row, one model call per distinct description, written once and read back."""
     store = _store(spark, "product_data_enriched")
     store.ensure_namespace()
-    products = read_table(spark, root, "product_data")
-    tags, _ = enrich.enrich_products(products, enrich.keyword_tags, TAG_PARTITIONS, TAG_THREADS)
-    load = store.begin()
-    store.write(load, "_description_tags", tags)
-    enriched = enrich.attach_tags(products, store.read_load("_description_tags", load.load_id))
-    return models.materialize_replace(store, "product_data_enriched", enriched)
+    return tagging.tag_products(store, read_table(spark, root, "product_data"), enrich.keyword_tags,
+                                partitions=TAG_PARTITIONS, threads=TAG_THREADS)
+
+
+def revenue_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Tag the products, write them once, and report the revenue behind every single tag."""
+    store = _store(spark, "revenue_by_tag")
+    store.ensure_namespace()
+    tagged = tagging.tag_products(store, read_table(spark, root, "product_data"), enrich.long_word_tags,
+                                  partitions=TAG_PARTITIONS, threads=TAG_THREADS)
+    return marts.revenue_by_tag(read_table(spark, root, LINE_ITEMS), tagged)
 
 
 def render_prompt(spark: SparkSession, root: str) -> DataFrame:
@@ -305,6 +336,18 @@ SALES_ROW_COUNTS_SQL = " UNION ALL ".join(
 END_TO_END_SQL = f"WITH c AS {_GATE_COUNTS} SELECT * FROM ({marts.TOP_SELLING_SUPPLIERS_SQL}) " \
                  "WHERE (SELECT v0 = 0 AND v1 = 0 FROM c)"
 
+REPAIR_REJECTED_LOAD_SQL = f"""
+WITH whole AS (SELECT DISTINCT * FROM main.transaction_line_item WHERE line_total IS NOT NULL AND transaction_line_item_id IS NOT NULL),
+transaction_line_item AS (SELECT * FROM whole WHERE transaction_line_item_id IN (
+    SELECT transaction_line_item_id FROM whole GROUP BY 1 HAVING count(*) = 1))
+SELECT * FROM ({marts.TOP_SELLING_SUPPLIERS_SQL})
+"""
+
+COMPARE_LOADS_SQL = compare.compare_versions_sql(
+    f"SELECT * FROM {LINE_ITEMS} WHERE received_at < TIMESTAMP '{OLD_LOAD_ENDS}'",
+    f"SELECT * FROM {LINE_ITEMS} WHERE received_at >= TIMESTAMP '{NEW_LOAD_BEGINS}'",
+    quality.LINE_ID, INPUT_COLUMNS[LINE_ITEMS])
+
 INSPECT_REJECTED_LOAD_SQL = f"""
 WITH c AS {_GATE_COUNTS},
 ids AS (SELECT transaction_line_item_id, count(*) AS n FROM transaction_line_item

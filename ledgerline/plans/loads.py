@@ -102,13 +102,17 @@ class LoadStore:
 
     # The log.
 
-    def log(self) -> DataFrame:
+    def appended(self, name: str, schema: str) -> DataFrame:
+        """An append-only table that lies beside the loads; without rows until something is appended."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
+            return self.spark.read.schema(schema).parquet(f"{self.base}/{name}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+            return self.spark.createDataFrame([], schema)
+
+    def log(self) -> DataFrame:
+        return self.appended("load_log", LOG_SCHEMA)
 
     def refresh(self) -> None:
         """Forget the cached log, so the next read sees appends made by other processes."""
@@ -143,11 +147,12 @@ class LoadStore:
     def publish(self, load: Load) -> bool:
         """Make every table of ``load`` current in one log append; False if it already was.
 
-        A load recorded as rejected is refused.
+        A load recorded as rejected or failed is refused.
         """
         self.refresh()
-        if self.load_tables(load.load_id, "rejected"):
-            raise LoadError(f"load {load.load_id!r} was rejected; refusing to publish it")
+        for status in ("rejected", "failed"):
+            if self.load_tables(load.load_id, status):
+                raise LoadError(f"load {load.load_id!r} is recorded as {status}; refusing to publish it")
         current = self.current()
         if load.row_counts and all(current.get(t, (None,))[0] == load.load_id for t in load.row_counts):
             return False

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerline.plans import flows
 from ledgerline.plans.loads import LoadStore
-from ledgerline.sources import landing
+from ledgerline.sources import csv_folder, landing
 
 ITEMS = ("transaction_line_item_id,transaction_id,account_id,customer_product_id,order_quantity,line_total,"
          "unit_price,transaction_ts\n"
@@ -30,7 +30,7 @@ def write(folder, files, day="2024-03-02"):
 
 def publish(spark, scratch):
     store = LoadStore(spark, os.path.join(scratch, "loads"), namespace="csv_folder")
-    return store, lambda: flows.publish_csv_folder(store, os.path.join(scratch, "in"), multi_line=True)
+    return store, lambda: flows.publish_csv_folder(store, os.path.join(scratch, "in"))
 
 
 def test_five_files_become_five_published_tables(spark, scratch):
@@ -48,6 +48,25 @@ def test_five_files_become_five_published_tables(spark, scratch):
     assert (product.sku, product.description) == ("007", 'two\nlines, "quoted"')
 
 
+def test_whole_tables_load_in_any_column_order_and_text_stays_intact(spark, scratch):
+    os.mkdir(os.path.join(scratch, "in"))
+    item = ('source_file,received_at,transaction_line_item_id,transaction_id,account_id,customer_product_id,order_quantity,'
+            'line_total,unit_price,transaction_ts\n"a ""b"", c",2024-03-05 01:02:03,T1,"",,P1,2,20.5,10.25,2024-03-01 10:00:00\n\n')
+    write(os.path.join(scratch, "in"), FILES | {"transaction_line_item": item})
+    store, run = publish(spark, scratch)
+    run()
+    row = store.read("transaction_line_item").first()
+    assert (row.source_file, str(row.received_at), row.transaction_id, row.account_id) == ('a "b", c', "2024-03-05 01:02:03", None, None)
+    assert store.read("transaction_line_item").count() == 1
+
+
+def test_only_files_with_breaks_inside_fields_need_one_task(spark, scratch):
+    os.mkdir(os.path.join(scratch, "in"))
+    write(os.path.join(scratch, "in"), FILES)
+    files = {t: os.path.join(scratch, "in", f"demo-feed-2024-03-02-{t}.csv") for t in FILES}
+    assert {t for t, path in files.items() if csv_folder.breaks_in_fields(spark, path)} == {"product_data"}
+
+
 @pytest.mark.parametrize("change", [
     {"account": FILES["account"] + "x,Bolt,,DE,\n"}, {"account": FILES["account"] + "2,Bolt\n"},
     {"account": FILES["account"].replace("segment", "sector")}, {"undeclared": "a\n1\n"}])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import enrich
 from ledgerline.plans import flows
 from ledgerline.plans.loads import LoadError, LoadStore
+from ledgerline.plans.models import Model, apply_model, run_models
 from ledgerline.sources.tables import SALES_TABLES, read_tables
 
 
@@ -137,3 +138,52 @@ def test_rejected_loads_are_not_published_and_readers_see_later_publishes(spark,
     writer.write(good, "t", spark.range(5))
     writer.publish(good)
     assert reader.current() == {"t": (good.load_id, 5)}
+
+
+def test_failed_loads_are_not_published(spark, scratch):
+    store = LoadStore(spark, scratch, "failed_loads")
+    load = store.stage({"t": spark.range(3)})
+    store.reject(load, "failed")
+    with pytest.raises(LoadError, match="failed"):
+        store.publish(load)
+    assert store.current() == {}
+
+
+def test_a_repaired_load_holds_the_clean_rest_and_the_rejected_one_stays(spark, scratch, clean_tables):
+    """Made-up faults: a lost amount, a lost id, an id on two different rows; one row is repeated exactly."""
+    store, items = LoadStore(spark, scratch, "repaired"), clean_tables["transaction_line_item"]
+    ids = [r[0] for r in items.select("transaction_line_item_id").orderBy("transaction_line_item_id").limit(4).collect()]
+    line_id = F.col("transaction_line_item_id")
+    faulty = (items.withColumn("line_total", F.when(line_id != ids[0], F.col("line_total")))
+              .withColumn("transaction_line_item_id", F.when(line_id != ids[1], line_id)))
+    faulty = faulty.unionByName(items.where(line_id == ids[2]).withColumn("order_quantity", F.lit(99).cast("bigint")))
+    faulty = faulty.unionByName(items.where(line_id == ids[3]))
+    with pytest.raises(flows.LoadRejected) as rejected:
+        flows.raw_to_staging(store, {**clean_tables, "transaction_line_item": faulty})
+    load = flows.repair_rejected_load(store, rejected.value.load_id)
+    assert {store.current()[t][0] for t in SALES_TABLES} == {load.load_id}
+    published = store.read("transaction_line_item")
+    assert published.exceptAll(items.where(~line_id.isin(ids[:3]))).count() == 0
+    assert published.count() == items.count() - 3
+    reasons = [r.reason for r in store.read(flows.QUARANTINE_TABLE).collect()]
+    assert sorted(reasons) == ["conflicting_id", "conflicting_id", "null_id", "null_line_total"]
+    assert store.read_load("transaction_line_item", rejected.value.load_id).count() == items.count() + 2
+    with pytest.raises(LoadError):
+        store.publish(store.begin(rejected.value.load_id))
+    with pytest.raises(LookupError):
+        flows.repair_rejected_load(store, load.load_id)
+
+
+def test_models_run_in_order_and_a_failing_one_publishes_nothing(spark, scratch):
+    store = LoadStore(spark, scratch, "models")
+    store.publish(store.stage({"numbers": spark.range(10)}))
+    steps = [Model("even", lambda rows, step: rows.where(F.col("id") % step == 0), {"rows": "numbers"}, {"step": 2}),
+             Model("large", "SELECT * FROM {t} WHERE id > :least", {"t": "even"}, {"args": {"least": 4}})]
+    assert [r.id for r in apply_model(spark, steps[0], store.tables()).orderBy("id").collect()] == [0, 2, 4, 6, 8]
+    assert set(store.current()) == {"numbers"}
+    results = run_models(store, steps)
+    assert sorted(r.id for r in results["large"].collect()) == [6, 8]
+    before = store.current()
+    with pytest.raises(ZeroDivisionError):
+        run_models(store, [steps[0], Model("broken", lambda t: 1 / 0, {"t": "even"})])
+    assert store.current() == before
