@@ -14,9 +14,8 @@ its tables from one read of the log sees the whole load or none of it; a load
 that was only staged is invisible.  Restoring an earlier load appends its rows
 as published again: no data is copied or rewritten.
 
-A store keeps its view of the log after reading it once and adds its own
-appends to it; call :meth:`LoadStore.refresh` to see other processes'
-appends.  Limits: one writer per namespace; the file system must rename files
+The log only grows, so every question is answered by filtering or aggregating
+it where it lies; no more than a row per table comes back.  Limits: one writer per namespace; the file system must rename files
 atomically (HDFS, local, or an object store with a committing output
 committer).
 """
@@ -27,7 +26,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -59,7 +58,6 @@ class LoadStore:
         self.spark = spark
         self.namespace = namespace
         self.base = f"{root.rstrip('/')}/{namespace}"
-        self._log_cache: list | None = None
 
     # Paths and namespace.
 
@@ -114,42 +112,23 @@ class LoadStore:
     def log(self) -> DataFrame:
         return self.appended("load_log", LOG_SCHEMA)
 
-    def refresh(self) -> None:
-        """Forget the cached log, so the next read sees appends made by other processes."""
-        self._log_cache = None
-
-    def _log_rows(self) -> list:
-        """The log's rows (one small row per load and table), read once and kept up to date by this store."""
-        if self._log_cache is None:
-            self._log_cache = self.log().collect()
-        return self._log_cache
-
     def _append(self, load: Load, status: str, tables: list[str] | None = None) -> None:
-        self.refresh()
-        rows = self._log_rows()
-        seq = max((r["seq"] for r in rows), default=0) + 1
+        seq = (self.log().agg(F.max("seq")).first()[0] or 0) + 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        names = tables or list(load.row_counts)
-        entries = [(seq, load.load_id, t, status, int(load.row_counts[t]), now) for t in names]
+        entries = [(seq, load.load_id, t, status, int(load.row_counts[t]), now) for t in tables or load.row_counts]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
-        fields = ["seq", "load_id", "table_name", "status", "row_count", "logged_at"]
-        self._log_cache = rows + [Row(**dict(zip(fields, e))) for e in entries]
 
     def current(self) -> dict[str, tuple[str, int]]:
         """Per table: (load_id, row_count) of its current published version, other writers' publishes included."""
-        self.refresh()
-        best: dict[str, tuple[int, str, int]] = {}
-        for r in self._log_rows():
-            if r["status"] == "published" and (r["table_name"] not in best or r["seq"] > best[r["table_name"]][0]):
-                best[r["table_name"]] = (r["seq"], r["load_id"], r["row_count"])
-        return {t: (v[1], v[2]) for t, v in best.items()}
+        latest = self.log().where("status = 'published'").groupBy("table_name").agg(
+            F.max_by(F.struct("load_id", "row_count"), "seq").alias("latest"))
+        return {r["table_name"]: tuple(r["latest"]) for r in latest.collect()}
 
     def publish(self, load: Load) -> bool:
         """Make every table of ``load`` current in one log append; False if it already was.
 
         A load recorded as rejected or failed is refused.
         """
-        self.refresh()
         for status in ("rejected", "failed"):
             if self.load_tables(load.load_id, status):
                 raise LoadError(f"load {load.load_id!r} is recorded as {status}; refusing to publish it")
@@ -166,8 +145,9 @@ class LoadStore:
 
     def load_tables(self, load_id: str, status: str | None = None) -> dict[str, int]:
         """Tables and row counts the log records for ``load_id`` (optionally with ``status``)."""
-        return {r["table_name"]: r["row_count"] for r in self._log_rows()
-                if r["load_id"] == load_id and (status is None or r["status"] == status)}
+        rows = self.log().where(F.col("load_id") == load_id)
+        rows = rows.where(F.col("status") == status) if status else rows
+        return {r["table_name"]: r["row_count"] for r in rows.collect()}
 
     def restore(self, load_id: str) -> None:
         """Make an earlier published load current again, without rewriting data."""

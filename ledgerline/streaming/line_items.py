@@ -129,8 +129,8 @@ def read_gate_counts(spark: SparkSession, sink: str) -> DataFrame:
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, line_count bigint, total_revenue decimal(28,4)"
 
 
-def run_hourly_revenue(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "1 day"):
-    """Hourly windows of sale time, each closed once the watermark passes it.
+def run_hourly_revenue(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "1 day") -> int:
+    """Hourly windows of sale time, each closed once the watermark passes it.  Returns how many rows came too late.
 
     The watermark trails the latest sale time seen by ``lateness``; rows for
     a window that has already closed are dropped.  Closed windows are
@@ -142,13 +142,10 @@ def run_hourly_revenue(stream: DataFrame, sink: str, checkpoint: str, lateness:
               .agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_total").cast(TOTAL).alias("total_revenue"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "line_count", "total_revenue"))
-    return run_available(hourly.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
-
-
-def rows_dropped_late(query) -> int:
-    """Rows a finished run of the hourly query dropped for arriving after their window closed."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+    dropped = []
+    run_available(hourly.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint,
+                  lambda progress: dropped.extend(op["numRowsDroppedByWatermark"] for op in progress["stateOperators"]))
+    return sum(dropped)
 
 
 def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:

@@ -228,3 +228,12 @@ def test_long_quoted_fields_and_final_line_breaks(spark):
                     F.expr(csv_fields.typed_value_sql("broken", T.LongType())),
                     F.expr(csv_fields.typed_value_sql("whole", T.LongType()))).first()
     assert tuple(row) == (3, None, 7)
+
+
+def test_inferred_columns_keep_commas_in_their_quoted_names(spark):
+    """A made-up lookup file."""
+    files = spark.createDataFrame([("f", "demo-feed-2024-01-01-lookup.csv", 1)], "path string, file_name string, list_position bigint")
+    lines = ['sku,"price, net",""', "1,2.5,x"]
+    records = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "path string, record_no bigint, record string")
+    found = landing.infer_schema(files, records).orderBy("column_position").collect()
+    assert [(r.column_name, r.inferred_type) for r in found] == [("sku", "bigint"), ("price, net", "decimal(18,4)"), ("", "string")]

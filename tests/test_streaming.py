@@ -73,7 +73,7 @@ def test_hourly_windows_close_and_drop_late_rows(spark, feed):
     dropped = []
 
     def hourly(stream, s, c):
-        dropped.append(line_items.rows_dropped_late(line_items.run_hourly_revenue(stream, s, c, "1 hour")))
+        dropped.append(line_items.run_hourly_revenue(stream, s, c, "1 hour"))
 
     sink = run(hourly)
     windows = line_items.read_hourly_revenue(spark, sink).collect()
@@ -101,3 +101,24 @@ def test_landing_stream_imports_each_record_once(spark, odd, scratch):
     skipped = {r["path"] for r in landing_stream.read_skipped(spark, f"{scratch}/sinks").collect()}
     routed = {r["path"] for r in landing.route_files(files).where("table_name = 'transaction_line_item'").collect()}
     assert skipped == set(paths) - routed
+
+
+def test_late_rows_of_all_batches_count_though_spark_remembers_two(spark, scratch, monkeypatch):
+    """Six made-up batches: each later one brings a row of the first hour."""
+    import datetime as dt
+
+    from ledgerline.streaming import sinks
+    monkeypatch.setattr(sinks, "_PROGRESS_SECONDS", 0.02)
+    columns = "transaction_ts timestamp_ntz, line_total decimal(18,4)"
+    for i in range(6):
+        times = [dt.datetime(2024, 1, 1 + i), dt.datetime(2024, 1, 1)]
+        spark.createDataFrame([(t, None) for t in times], columns).coalesce(1).write.parquet(f"{scratch}/feed/{i}")
+    late = []
+    try:
+        for remembered in (100, 2):
+            spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", remembered)
+            stream = sinks.file_stream(spark, columns, f"{scratch}/feed/*", 1)
+            late.append(line_items.run_hourly_revenue(stream, f"{scratch}/{remembered}/sink", f"{scratch}/{remembered}/state", "1 hour"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert late[0] == late[1] >= 3
