@@ -8,25 +8,48 @@ holds one of them.  All shingles of every document are looked up among these
 hashes; each hit is verified by the exact containment of the item's shingles.
 An item with fewer words than a shingle is one shingle of its own length, which
 is looked up among the document's runs of that length.
+
+Both the items and what is found stay in tables.  A bitmap of fixed size tells the
+tasks that read the documents which shingles may be wanted, so that of all
+shingles only these few are shuffled; joins then decide.  Documents are read once
+for the hits and once for verifying them, whatever the number of items.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words
+from ledgerline.llm.storage import kept
+from ledgerline.operators.skew import join_per_key
+
+#: Bits of a filter of hashes (8 MB), a power of two.
+_FILTER_BITS = 1 << 26
+
 
+class HashFilter:
+    """A bitmap of fixed size that lets all hashes of a table's column pass, and few others."""
 
-def shingle_lengths(texts: pa.Array, size: int) -> list[int]:
-    """The different lengths of the texts' shingles: ``size``, and the word counts of shorter texts."""
-    _, _, first = words.find_words(*words.text_bytes(texts), words.ALPHANUMERIC)
-    return [n for n in np.unique(np.minimum(np.diff(first), size)).tolist() if n]
+    def __init__(self, table: DataFrame, column: str):
+        slot = F.pmod(column, F.lit(_FILTER_BITS))
+        maps = table.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+        # Bucket 0 holds slot 0 alone; the others hold 32,768 slots each.
+        self.bits = np.zeros((_FILTER_BITS // 32768 + 2, 4096), dtype=np.uint8)
+        for row in maps:
+            self.bits[row["bucket"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The distinct hashes that may be in the table."""
+        slot = (hashes & np.uint64(_FILTER_BITS - 1)).astype(np.int64)
+        bucket, bit = (slot + 32767) >> 15, (slot - 1) & 32767
+        bit[slot == 0] = 0
+        return np.unique(hashes[(self.bits[bucket, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)])
 
 
 def runs_of_words(texts: pa.Array, lengths: list[int]) -> Iterator[np.ndarray]:
@@ -39,56 +62,74 @@ def runs_of_words(texts: pa.Array, lengths: list[int]) -> Iterator[np.ndarray]:
         yield np.concatenate([np.zeros(0, dtype=np.uint64), *(run[a: b - n + 1] for n, run in runs if n <= b - a)])
 
 
-class ItemIndex:
-    """Shingle sets of a block of test items and the smallest hashes that find them."""
-
-    def __init__(self, ids: list, texts: pa.Array, size: int, threshold: float):
-        sets = list(words.shingle_sets(texts, size, words.ALPHANUMERIC))
-        self.lengths = shingle_lengths(texts, size)
-        self.ids = ids
-        self.sets = sets
-        self.need = [math.ceil(threshold * len(s) - 1e-9) for s in sets]
-        #: Per partition, that is per number of shingles: how many hashes to keep.
-        kept = {len(s): len(s) - need + 1 for s, need in zip(sets, self.need) if len(s)}
-        pairs = [(h, i) for i, s in enumerate(sets) if len(s) for h in s[: kept[len(s)]].tolist()]
-        self.hashes = np.array([h for h, _ in pairs], dtype=np.uint64)
-        self.items = np.array([i for _, i in pairs], dtype=np.int64)
-        order = np.argsort(self.hashes, kind="stable")
-        self.hashes, self.items = self.hashes[order], self.items[order]
-        #: A bit for the low bits of each hash, which rules out nearly all others at once.
-        self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[(self.hashes & np.uint64(len(self.maybe) - 1)).astype(np.int64)] = True
-
-    def search(self, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Items contained in a text's shingles, and how many of their shingles it holds."""
-        likely = shingles[self.maybe[(shingles & np.uint64(len(self.maybe) - 1)).astype(np.int64)]]
-        low, high = np.searchsorted(self.hashes, likely), np.searchsorted(self.hashes, likely, side="right")
-        found = np.unique(np.concatenate([self.items[a:b] for a, b in zip(low, high) if a < b]
-                                         or [np.zeros(0, dtype=np.int64)]))
-        for item in found.tolist():
-            shared = int(np.isin(self.sets[item], shingles).sum())
-            if shared >= self.need[item]:
-                yield item, shared
-
-
-def _item_blocks(benchmark: DataFrame, rows: int) -> Iterator[list]:
-    """The test items in blocks of at most ``rows``, one after the other."""
-    block = []
-    for row in benchmark.select("item_id", "text").toLocalIterator(prefetchPartitions=True):
-        block.append((row["item_id"], row["text"]))
-        if len(block) == rows:
-            yield block
-            block = []
-    if block:
-        yield block
-
-
-def _index(block: list, size: int, threshold: float) -> ItemIndex:
-    return ItemIndex([i for i, _ in block], pa.array([t for _, t in block], pa.string()), size, threshold)
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold: float = 0.8,
-               block_rows: int = 20_000) -> DataFrame:
+def prepare_items(benchmark: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The items that have words: a number for each row, ``item_id``, ``words`` of a shingle, ``shingles``,
+    how many of them a document must ``need``, and the smallest hashes that are ``wanted``."""
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.blocks(batch, "text"):
+                sets = list(words.shingle_sets(part.column("text"), size, words.ALPHANUMERIC))
+                _, _, first = words.find_words(*words.text_bytes(part.column("text")), words.ALPHANUMERIC)
+                need = [int(np.ceil(threshold * len(s) - 1e-9)) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("item_id"), pa.array(np.minimum(np.diff(first), size)),
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(need, pa.int64()),
+                     pa.array([s[: len(s) - n + 1].view(np.int64) for s, n in zip(sets, need)], pa.list_(pa.int64()))],
+                    ["item_id", "words", "shingles", "need", "wanted"])
+
+    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+        prepare, f"item_id {kind}, words bigint, shingles array<bigint>, need bigint, wanted array<bigint>")
+    return kept(items.where("words > 0").select(F.monotonically_increasing_id().alias("item"), "*"), "benchmark-items")
+
+
+def text_key(text: str | Column) -> Column:
+    """A digest that stands for a whole text, so that copies are searched once."""
+    return F.unhex(F.md5(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary")))
+
+
+def _likely_shingles(docs: DataFrame, lengths: list[int], likely: HashFilter) -> DataFrame:
+    """``doc_id``, ``key`` and the ``hashes`` that pass the filter, for every document with any."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.blocks(batch, "text"):
+                found = [likely.passing(hashes).view(np.int64) for hashes in runs_of_words(part.column("text"), lengths)]
+                rows = pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), pa.array(found, pa.list_(pa.int64()))],
+                                                  ["doc_id", "key", "hashes"])
+                yield rows.filter(pa.array([len(hashes) > 0 for hashes in found], pa.bool_()))
+
+    return docs.select("doc_id", text_key("text").alias("key"), F.col("text").cast("binary").alias("text")).mapInArrow(
+        read, f"doc_id {kind}, key binary, hashes array<bigint>")
+
+
+def _found_items(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents with hits (``doc_id``, ``key``), and the items (``item``, ``shared``) that texts (``key``) hold."""
+    lengths = [row[0] for row in items.select("words").distinct().collect()]
+    wanted = items.select("item", F.explode("wanted").alias("hash"))
+    hits = kept(_likely_shingles(docs, lengths, HashFilter(wanted, "hash")), "benchmark-hits")
+
+    # A passage that very many documents share is one hash with very many hits.
+    hashes = hits.select("key", F.explode("hashes").alias("hash")).distinct()
+    counts = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    holders = wanted.groupBy("hash").agg(F.collect_list("item").alias("items")).join(counts, "hash")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    candidates = kept(join_per_key(hashes, holders, ["hash"], "n", total).select(
+        "key", F.explode("items").alias("item")).distinct(), "benchmark-candidates")
+
+    asked = candidates.join(items.select("item", "need", "shingles"), "item").select(
+        "key", "item", "need", F.explode("shingles").alias("hash"))
+    texts = docs.join(candidates.select(F.col("key").alias("_candidate")).distinct(),
+                      text_key(docs["text"]) == F.col("_candidate"), "left_semi")
+    held = _likely_shingles(texts, lengths, HashFilter(asked, "hash")).select("key", F.explode("hashes").alias("hash")).distinct()
+    shared = asked.join(held, ["key", "hash"]).groupBy("key", "item").agg(
+        F.count(F.lit(1)).alias("shared"), F.any_value("need").alias("need")).where("shared >= need")
+    return hits.select("doc_id", "key"), kept(shared.select("key", "item", "shared"), "benchmark-leaks")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """Pairs of a document and a test item of which it holds ``threshold`` or more of the shingles.
 
     Returns ``doc_id``, ``item_id``, ``shared`` (the item's shingles in the
@@ -96,49 +137,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold:
     ``size`` consecutive words, case and punctuation ignored; a shorter item is
     one shingle of all its words, found wherever these stand in a document.
     Empty and null texts and items match nothing.  Repeated rows give repeated
-    pairs.  Items are taken in blocks of ``block_rows``, each held
-    against all documents, so no task holds more than a block of them.
+    pairs; further columns are left out.
     """
-    doc, item = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
-    schema = f"doc_id {doc}, item_id {item}, shared bigint, n_shingles bigint, containment double"
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    result = docs.sparkSession.createDataFrame([], schema)
-    for block in _item_blocks(benchmark, block_rows):
-        result = result.unionAll(texts.mapInArrow(_searcher(_index(block, size, threshold)), schema))
-    return result
-
-
-def _searcher(index: ItemIndex):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, items, shared = [], [], []
-            for part in words.blocks(batch, "text"):
-                for doc, shingles in zip(part.column("doc_id"), runs_of_words(part.column("text"), index.lengths)):
-                    for item, n in index.search(shingles):
-                        docs.append(doc.as_py())
-                        items.append(item)
-                        shared.append(n)
-            if docs:
-                sizes = np.array([len(index.sets[i]) for i in items])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs, batch.column("doc_id").type), pa.array([index.ids[i] for i in items]),
-                     pa.array(shared, pa.int64()), pa.array(sizes, pa.int64()), pa.array(np.array(shared) / sizes)],
-                    ["doc_id", "item_id", "shared", "n_shingles", "containment"])
-    return search
-
-
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold: float = 0.8,
-                 block_rows: int = 20_000) -> DataFrame:
-    """The documents that hold no test item, with their columns as they were; parameters as in ``find_leaks``."""
-    for block in _item_blocks(benchmark, block_rows):
-        docs = docs.where(~_holds_item(_index(block, size, threshold))("text"))
-    return docs
-
-
-def _holds_item(index: ItemIndex):
-    def holds(texts: pa.Array) -> pa.Array:
-        parts = words.blocks(pa.record_batch([texts], ["text"]), "text")
-        return pa.array([next(index.search(shingles), None) is not None for part in parts
-                         for shingles in runs_of_words(part.column("text"), index.lengths)],
-                        pa.bool_())
-    return F.arrow_udf(holds, "boolean")
+    items = prepare_items(benchmark, size, threshold)
+    rows, found = _found_items(docs, items)
+    copies = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    per_text = found.join(items.select("item", "item_id", F.size("shingles").cast("bigint").alias("n_shingles")), "item").groupBy(
+        "key").agg(F.collect_list(F.struct("item_id", "shared", "n_shingles")).alias("leaks")).join(copies, "key")
+    return join_per_key(rows, per_text, ["key"], "n", rows.count()).select("doc_id", F.inline("leaks")).withColumn(
+        "containment", F.col("shared") / F.col("n_shingles"))
+
+
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The documents that hold no test item, with their columns as they were; parameters as in :func:`find_leaks`."""
+    _, found = _found_items(docs, prepare_items(benchmark, size, threshold))
+    return docs.join(found.select(F.col("key").alias("_leaked")).distinct(), text_key(docs["text"]) == F.col("_leaked"), "left_anti")

@@ -69,6 +69,7 @@ _LEAST_WORDS = 16
 
 _WORD = re.compile(r"[a-z0-9\x80-\U0010ffff]+")
 _BREAK = 10
+_BLOCKS = pa.list_(pa.struct([("first_word", pa.int64()), ("template", pa.string()), ("share", pa.float64())]))
 
 
 def split_words(text: str) -> list[str]:
@@ -153,8 +154,13 @@ class Join:
         where = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
         return np.where(self.sorted[where] == hashes, self.ranks[where], -1)
 
-    def match(self, ranks: np.ndarray) -> Iterator[tuple[str, float]]:
-        """Labels of the templates that a block (rank of each word in order) contains, and how much of them."""
+    def match(self, ranks: np.ndarray) -> Iterator[tuple[str, float, float]]:
+        """All templates that a block (rank of each word in order) contains: label, share and compact share.
+
+        The share counts the template's words anywhere in the block, the compact share
+        those that stand close together; it is 0 unless this is enough, too, and the
+        block has all words that name the license.
+        """
         places = np.flatnonzero(ranks >= 0)
         block, seen = np.unique(ranks[places]), set()
         for place, r in enumerate(block.tolist()):
@@ -163,13 +169,13 @@ class Join:
                 if t in seen or len(ranks) < need or 1 + min(length - at - 1, len(block) - place - 1) < need:
                     continue  # a shared word earlier in both orders would have passed, so nothing is lost
                 seen.add(t)
-                if (len(np.intersect1d(self.sets[t], block, assume_unique=True)) < need
-                        or not np.isin(self.names[t], block).all()):
+                shared, together = len(np.intersect1d(self.sets[t], block, assume_unique=True)), 0
+                if shared < need:
                     continue
-                own = places[np.isin(ranks[places], self.sets[t])]
-                shared = most_together(own, ranks[own], self.spans[t])
-                if shared >= need:
-                    yield self.labels[t], shared / length
+                if np.isin(self.names[t], block).all():
+                    own = places[np.isin(ranks[places], self.sets[t])]
+                    together = most_together(own, ranks[own], self.spans[t])
+                yield self.labels[t], shared / length, together / length if together >= need else 0.0
 
 
 def _blocks_of(data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -189,8 +195,11 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
     phrase stands), ``first_word`` and ``last_word`` (the smallest and largest of
     their starts, words counted from 0, else null), ``base_labels`` and ``labels``
     (of phrases, and of phrases and templates: distinct, sorted, joined by
-    commas) and ``score`` (1 with a phrase, else the largest share of a template
-    that a block holds, else 0).  A null text counts as empty; every row is
+    commas), ``score`` (1 with a phrase, else the largest share of a template
+    that a block holds close together, else 0) and ``blocks``.  The last lists every pair of a text
+    block and a template of whose words it holds ``threshold`` or more: the block's ``first_word``, the
+    ``template`` and the ``share``.  Long blocks of common words hold many templates that way, so only
+    those with the words close together and all names of the license become labels.  A null text counts as empty; every row is
     scanned, repeated or not; further columns are left out.
     """
     patterns = [(label, _hashes(phrase)) for phrase, label in phrases.items()]
@@ -205,7 +214,8 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         find, f"doc_id {kind}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
-              "base_labels string, labels string, score double")
+              "base_labels string, labels string, score double, "
+              "blocks array<struct<first_word:bigint,template:string,share:double>>")
 
 
 def _scan_part(part: pa.RecordBatch, patterns: list[tuple[str, np.ndarray]], join: Join) -> pa.RecordBatch:
@@ -223,11 +233,15 @@ def _scan_part(part: pa.RecordBatch, patterns: list[tuple[str, np.ndarray]], joi
 
     ranks, block_of = join.known_ranks(hashes), _blocks_of(data, starts, first)
     contained: dict[int, list[tuple[str, float]]] = {}
+    blocks: list[list[dict]] = [[] for _ in range(n)]
     hits = np.flatnonzero(ranks >= 0)
     for block in np.unique(block_of[hits[join.in_prefix[ranks[hits]]]]).tolist():
         a, b = np.searchsorted(block_of, [block, block + 1])
-        if matches := list(join.match(ranks[a:b])):
-            contained.setdefault(int(text_of[a]), []).extend(matches)
+        text = int(text_of[a])
+        for label, share, compact in join.match(ranks[a:b]):
+            blocks[text].append({"first_word": int(a - first[text]), "template": label, "share": share})
+            if compact:
+                contained.setdefault(text, []).append((label, compact))
 
     rows = []
     for i in range(n):
@@ -240,5 +254,5 @@ def _scan_part(part: pa.RecordBatch, patterns: list[tuple[str, np.ndarray]], joi
     kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
     columns = list(zip(*rows)) or [[]] * len(kinds)
     return pa.RecordBatch.from_arrays(
-        [part.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-        ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+        [part.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds)), pa.array(blocks, _BLOCKS)],
+        ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "blocks"])

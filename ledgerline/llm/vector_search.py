@@ -11,6 +11,8 @@ boundary, and are scored exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -104,8 +106,32 @@ def usable(embedding: str | Column) -> Column:
         embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
 
-def top_scores(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
-               block_rows: int = 16_384, block_queries: int = 128) -> DataFrame:
+class _Block:
+    """A block of rows, indexed once, and the answers that it gives."""
+
+    def __init__(self, rows: list[pa.RecordBatch], scale: int):
+        table = pa.Table.from_batches(rows)
+        self.ids, self.index = table["vec_id"].to_numpy(), BitSlicedIndex(_whole(table, scale))
+
+    def answer(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, row id and score of the ``k`` best rows other than the query itself."""
+        at, scores = self.index.best(query, k + int((self.ids == query_id).sum()))
+        other = self.ids[at] != query_id
+        at, scores = at[other], scores[other]
+        first = np.argsort(-scores, kind="stable")[:k]  # rows are in the order of their ids
+        return np.full(len(first), query_id), self.ids[at[first]], scores[first]
+
+
+def _stretches(batch: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows that agree in some columns."""
+    if batch.num_rows:
+        values = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns])
+        edges = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), batch.num_rows]
+        for i, j in zip(edges, edges[1:]):
+            yield batch.slice(i, j - i)
+
+
+def top_scores(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, block_rows: int = 16_384) -> DataFrame:
     """For each query vector the ``k`` other vectors with the highest whole-number inner products.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries among
@@ -115,41 +141,37 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1
     vectors of different lengths are not compared.  Rows with the query's own
     ``vec_id`` are left out.  Further columns are ignored.
 
-    Rows and queries are dealt into blocks of about ``block_rows`` and
-    ``block_queries``, each pair of which is one task's work, so memory stays
-    bounded however many there are.
+    Rows are dealt into blocks of about ``block_rows``.  Each block is moved and indexed
+    once, and the queries, a copy for every block, stream past it.  So a task holds one
+    block and one batch of queries, however many there are.
     """
     good = vectors.where(usable("embedding")).select(
         "vec_id", "embedding", F.size("embedding").alias("length"), is_query.alias("is_query"))
-    n, n_queries = good.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
-    row_blocks, query_blocks = -(-n // block_rows) or 1, -(-n_queries // block_queries) or 1
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return rows.select("vec_id", "embedding", "length",
-                           F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own),
-                           F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
-
-    keys = ["length", "row_block", "query_block"]
-    pairs = dealt(good, "row_block", row_blocks, "query_block", query_blocks).groupBy(*keys).cogroup(
-        dealt(good.where("is_query"), "query_block", query_blocks, "row_block", row_blocks).groupBy(*keys))
-
-    def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
-        if rows.num_rows and queries.num_rows:
-            rows = rows.sort_by("vec_id")
-            ids = rows["vec_id"].to_numpy()
-            index = BitSlicedIndex(_whole(rows, scale))
-            for query_id, query in zip(queries["vec_id"].to_pylist(), _whole(queries, scale)):
-                own = int((ids == query_id).sum())
-                at, scores = index.best(query, k + own)
-                other = ids[at] != query_id
-                at, scores = at[other], scores[other]
-                first = np.argsort(-scores, kind="stable")[:k]  # rows are in the order of their ids
-                found.append((np.full(len(first), query_id), ids[at[first]], scores[first]))
-        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, dtype=np.int64)] * 3
-        return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))
-
-    best = pairs.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    blocks = -(-good.count() // block_rows) or 1
+    rows = good.select("vec_id", "embedding", "length", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
+                       F.lit(False).alias("asks"))
+    queries = good.where("is_query").select(
+        "vec_id", "embedding", "length", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, waiting, block = None, [], None
+        for batch in batches:
+            found = []
+            for part in _stretches(batch, ["length", "block", "asks"]):
+                own = part.column("length")[0].as_py(), part.column("block")[0].as_py()
+                if own != key:
+                    key, waiting, block = own, [], None
+                if not part.column("asks")[0].as_py():
+                    waiting.append(part)
+                elif block or waiting:  # all rows of a block come before its queries
+                    block, waiting = block or _Block(waiting, scale), []
+                    found += [block.answer(i, query, k) for i, query in
+                              zip(part.column("vec_id").to_pylist(), _whole(pa.Table.from_batches([part]), scale))]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    best = rows.unionByName(queries).repartition("length", "block").sortWithinPartitions(
+        "length", "block", "asks", "vec_id").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     in_order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -165,11 +165,13 @@ def test_leaks_equal_brute_force_containment(spark):
     expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if shingles(item)
                 and len(shingles(item) & shingles(t, len(min(shingles(item))))) >= 0.8 * len(shingles(item))}
     docs, benchmark = docs_of(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
-    for rows in (2, 1000):
-        found = decontamination.find_leaks(docs, benchmark, block_rows=rows).collect()
-        assert {(r.doc_id, r.item_id) for r in found} == expected
-        clean = decontamination.remove_leaks(docs, benchmark, block_rows=rows)
-        assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    clean = decontamination.remove_leaks(docs, benchmark)
+    assert clean.columns == docs.columns
+    assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
+    twice = decontamination.find_leaks(docs.union(docs), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in twice) == sorted([*expected, *expected])
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
@@ -223,6 +225,30 @@ def test_every_part_of_a_license_is_found_and_no_other_license(spark):
     assert got == {0: "mit-text", 1: "bsd-text", 3: "gpl", 4: "", 5: "apache,apache-notice", 6: "mit-text", 7: ""}
 
 
+def test_all_blocks_over_the_threshold_are_listed(spark):
+    """Against plain containment; the texts scatter or lack words, so few of them earn a label."""
+    templates = {"x": " ".join(prose(70, 20)), "y": "gnu " + " ".join(prose(71, 30)), "z": " ".join(prose(70, 12) + prose(72, 9))}
+    sets = {name: set(licenses.split_words(text)) for name, text in templates.items()}
+    rng, texts = np.random.default_rng(4), []
+    for i in range(60):
+        parts = []
+        for text in rng.choice(list(templates.values()), 2):
+            own = rng.permutation(text.split())[: rng.integers(14, 32)]
+            parts.append(" ".join(w + " filler" * int(rng.integers(0, 6)) for w in own))
+        texts.append("\n\n".join(parts) if i % 2 else " ".join(parts))
+    expected = set()
+    for i, text in enumerate(texts):
+        before = 0
+        for block in text.split("\n\n"):
+            own = licenses.split_words(block)
+            expected |= {(i, before, name, round(len(words_of & set(own)) / len(words_of), 9)) for name, words_of in sets.items()
+                         if len(words_of & set(own)) >= 0.8 * len(words_of)}
+            before += len(own)
+    rows = licenses.scan(docs_of(spark, texts), templates=templates).collect()
+    assert {(r.doc_id, b.first_word, b.template, round(b.share, 9)) for r in rows for b in r.blocks} == expected
+    assert 0 < sum(bool(r.labels) for r in rows) < len({i for i, *_ in expected})
+
+
 def test_most_values_together_equals_trying_every_stretch():
     rng = np.random.default_rng(1)
     for _ in range(50):
@@ -328,7 +354,7 @@ def test_top_scores_equal_all_inner_products(spark, spread):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(1000, None), (1100, [None] * 16), (1200, [math.nan] * 16), (1300, [math.inf] * 16)]
     df = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>")
-    got = vector_search.top_scores(df, F.col("vec_id") % 100 == 0, block_rows=70, block_queries=2)
+    got = vector_search.top_scores(df, F.col("vec_id") % 100 == 0, block_rows=70)
     whole = np.floor(1024 * vectors.astype(np.float32).astype(np.float64)).astype(np.int64)
     expected = set()
     for q in (0, 100, 200):
