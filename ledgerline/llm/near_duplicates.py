@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import words
 from ledgerline.llm.components import connected
-from ledgerline.llm.storage import kept
+from ledgerline.llm.storage import free_name, kept
 
 #: Hashes a sketch retains.
 SKETCH = 64
@@ -309,13 +309,14 @@ def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> Da
     grouped like all others and give way to those with one; for this a 62-bit hash
     of their text serves as their id.  Rows without an id or words all stay.
     """
+    key = free_name(docs, "_key")
     by_text = F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("text"), 2))
     has_words = F.col("text").rlike(r"[^ \t\n\x0B\f\r]")
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.when(has_words, by_text)))
-    groups = find_components(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, percent)
-    gone = kept(groups.where("not kept").select(F.col("doc_id").alias("_key")), "near-copies")
-    repeated = kept(keyed.where("_key is not null").groupBy("_key").count().where("count > 1").select("_key"),
+    keyed = docs.withColumn(key, F.coalesce("doc_id", F.when(has_words, by_text)))
+    groups = find_components(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words, percent)
+    gone = kept(groups.where("not kept").select(F.col("doc_id").alias(key)), "near-copies")
+    repeated = kept(keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key),
                     "repeated-ids")
-    left = keyed.join(gone, "_key", "left_anti")
-    return (left.join(repeated, "_key", "left_anti").select(*docs.columns)
-            .unionAll(left.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)))
+    left = keyed.join(gone, key, "left_anti")
+    return (left.join(repeated, key, "left_anti").select(*docs.columns)
+            .unionAll(left.join(repeated, key, "left_semi").dropDuplicates([key, "text"]).select(*docs.columns)))

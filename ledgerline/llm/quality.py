@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words
+from ledgerline.llm.storage import free_name
 
 #: The statistics of a text, all functions of its bytes alone: upper-case letters
 #: among ASCII letters, then (per word) symbols, marks, words equal to the one
@@ -138,6 +139,9 @@ def learn_quality(measured: DataFrame, labels: DataFrame) -> Discriminant:
 
 
 def keep_good(docs: DataFrame, model: Discriminant, least: float = 0.5) -> DataFrame:
-    """The documents that score ``least`` or more, with their columns as they were."""
-    return (docs.withColumn("_statistics", statistics("text"))
-            .where(model.score("_statistics") >= least).drop("_statistics"))
+    """The documents that score ``least`` or more, with their columns as they were.
+
+    Null and empty texts are scored like any other; of repeated rows all stay or all go.
+    """
+    measured = free_name(docs, "_statistics")
+    return docs.withColumn(measured, statistics("text")).where(model.score(measured) >= least).drop(measured)

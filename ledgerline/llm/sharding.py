@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import kept
+from ledgerline.llm.storage import free_name, kept
 from ledgerline.operators.ranking import rank_rows
 
 
@@ -59,12 +59,13 @@ def write_shards(docs: DataFrame, assigned: DataFrame, folder: str) -> None:
     Rows are matched by id, size and checksum; repeated ones are numbered, so
     each copy takes one of its places.
     """
+    size, checksum, copy = (free_name(docs, name) for name in ("_size", "_checksum", "_copy"))
+    left = docs.withColumns({size: text_size("text"), checksum: text_checksum("text")}).withColumn(
+        copy, F.row_number().over(Window.partitionBy("doc_id", size, checksum).orderBy("source")))
     same = ["doc_id", "size", "text_crc32"]
-    copies = Window.partitionBy(*same)
-    left = docs.withColumns({"size": text_size("text"), "text_crc32": text_checksum("text")}).withColumn(
-        "_copy", F.row_number().over(copies.orderBy("source")))
-    right = assigned.select(*[F.col(c).alias(f"_{c}") for c in same], "shard", "slot", F.row_number().over(
-        copies.orderBy("source")).alias("_number"))
-    match = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same] + [F.col("_copy") == F.col("_number")]
-    (left.join(right, match).select(*docs.columns, "shard", "slot")
+    right = assigned.select(F.row_number().over(Window.partitionBy(*same).orderBy("source")).alias("number"),
+                            *[F.col(c).alias(f"own_{c}") for c in same], "shard", "slot").alias("places")
+    match = [left[a].eqNullSafe(F.col(f"places.{b}")) for a, b in (
+        ("doc_id", "own_doc_id"), (size, "own_size"), (checksum, "own_text_crc32"), (copy, "number"))]
+    (left.join(right, match).select(*[left[c] for c in docs.columns], "places.shard", "places.slot")
      .write.partitionBy("shard").parquet(folder))
