@@ -24,7 +24,7 @@ from ledgerline.llm import words
 from ledgerline.llm.storage import kept
 
 #: Encoded words a task keeps before it starts anew, to bound its memory.
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 600_000
 
 #: Words that the tokenizer encodes in one call; it takes far more memory than the text itself.
 _WORDS_A_CALL = 2_000
