@@ -58,6 +58,8 @@ class WordEncoder:
         self._mark = self._ids(_MARK)
         if len(self._mark) != 1:
             raise ValueError("the tokenizer gives the separating character more than one token")
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        self._ignores_case = np.array_equal(self._ids(letters), self._ids(letters.upper()))
         self._forget()
 
     def _forget(self) -> None:
@@ -90,7 +92,8 @@ class WordEncoder:
         """Ids of all texts in a row, and where each text's ids start and the last ones end."""
         data, at = words.text_bytes(texts)
         starts, ends, first = words.find_words(data, at, words.SPACED)
-        distinct, pick, which = np.unique(words.hash_words(data, starts, ends), return_index=True, return_inverse=True)
+        distinct, pick, which = np.unique(
+            words.hash_words(data, starts, ends, self._ignores_case), return_index=True, return_inverse=True)
         place, there = self._places(distinct)
         if not there.all():
             if len(self._known) > _KNOWN_WORDS:

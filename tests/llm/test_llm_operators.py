@@ -405,6 +405,16 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     assert sum(packing.split_lengths(12345, 2048)) == 12345
 
 
+def test_words_keep_their_case_if_the_tokenizer_minds_it():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    vocabulary = {w: i for i, w in enumerate(["?", "\x01", "word", "Word", "WORD", letters, letters.upper()])}
+    tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    ids, at = packing.WordEncoder(tokenizer.to_str()).encode(pa.array(["word Word", "WORD other word"]))
+    assert (ids.tolist(), at.tolist()) == ([2, 3, 4, 0, 2], [0, 2, 5])
+
+
 def test_sequences_of_equal_length_are_numbered_without_gaps(spark):
     docs = docs_of(spark, [" ".join(prose(i, 20 + 7 * i)) for i in range(40)]).repartition(5)
     buckets = {}
