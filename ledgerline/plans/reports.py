@@ -6,9 +6,12 @@ Each job takes a session and the folder holding the input tables
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import analytics, approx, audit, classify, marts, opportunities, quality
+from ledgerline.operators import (analytics, approx, audit, baskets, classify, forecast, marts, opportunities, quality,
+                                  revenue_change)
 from ledgerline.sources.tables import INPUT_COLUMNS, INPUT_TABLES, read_table, read_tables
 
 
@@ -305,3 +308,25 @@ def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
 def classify_missing_categories(spark: SparkSession, root: str) -> DataFrame:
     """Predicted categories for held-out and uncategorized catalog rows."""
     return classify.classify_missing_categories(_products(spark, root), read_table(spark, root, "product_category"))
+
+
+def forecast_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Units per product forecast for December 2024, beside what was sold, and for January 2025."""
+    return forecast.forecast_demand(_items(spark, root), dt.date(2024, 12, 1), dt.date(2025, 1, 1))
+
+
+# Revenue changes and products bought together.
+
+SECOND_HALF = "2024-07-01 00:00:00"
+
+PRICE_VOLUME_MIX_SQL = revenue_change.price_volume_mix_sql(SECOND_HALF)
+
+
+def price_volume_mix(spark: SparkSession, root: str) -> DataFrame:
+    """What changed each segment's revenue from the first half of 2024 to the second."""
+    return revenue_change.price_volume_mix(_items(spark, root), read_table(spark, root, "account"), SECOND_HALF)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The five products that most typically share a product's invoices."""
+    return baskets.bought_together(_items(spark, root))
