@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.ordering import revenue_first
 from ledgerline.operators import audit, enrich, marts, quality
 from ledgerline.plans import tagging
 from ledgerline.plans.loads import Load, LoadError, LoadStore
@@ -28,6 +29,7 @@ from ledgerline.sources.schemas import FILE_COLUMNS, TABLE_COLUMNS
 REPORT_SCHEMA = ("table_name string, check_name string, column_name string, violations bigint, passed boolean, "
                  "load_status string")
 SUPPLIERS_SCHEMA = "supplier_name string, total_supplier_revenue decimal(38,4)"
+MART_INPUTS = ["transaction_line_item", "product_data", "supplier_sku_lookup"]
 MARTS = ["product_data_enriched", "top_selling_products", "top_selling_suppliers"]
 
 
@@ -76,28 +78,66 @@ def staging_to_marts(store: LoadStore, complete: enrich.Completion = enrich.keyw
     for later runs, so it is called once per distinct description.  On any failure the marts load is recorded as failed and the
     published marts stay as they were.  Returns the published top suppliers.
     """
-    items = store.read("transaction_line_item")
-    products = store.read("product_data")
-    lookup = store.read("supplier_sku_lookup")
+    inputs = {t: store.read(t) for t in MART_INPUTS}
     load = store.begin(load_id)
+    kwargs = {"sleep": sleep} if sleep else {}
+    _write_marts(store, load, inputs, after_step, complete=complete, partitions=tag_partitions, threads=tag_threads, **kwargs)
+    store.publish(load)
+    return store.read("top_selling_suppliers")
+
+
+def _write_marts(store: LoadStore, load: Load, inputs: dict[str, DataFrame], after_step=None, **tag_options) -> None:
+    """Write the three marts of ``inputs`` under ``load``, which is recorded as failed on any error."""
+    products = inputs["product_data"]
     try:
-        kwargs = {"sleep": sleep} if sleep else {}
-        tags = tagging.answer_descriptions(store, products, complete, run=load.load_id, partitions=tag_partitions,
-                                           threads=tag_threads, **kwargs)
+        tags = tagging.answer_descriptions(store, products, run=load.load_id, **tag_options)
         store.write(load, "product_data_enriched", enrich.attach_tags(products, tags))
         _after(after_step, "product_data_enriched")
         enriched = store.read_load("product_data_enriched", load.load_id)
-        totals = marts.top_selling_products(items, enriched, ordered=True)
+        totals = marts.top_selling_products(inputs["transaction_line_item"], enriched, ordered=True)
         store.write(load, "top_selling_products", totals)
         _after(after_step, "top_selling_products")
         totals = store.read_load("top_selling_products", load.load_id)
-        store.write(load, "top_selling_suppliers", marts.top_selling_suppliers(totals, lookup, 10))
+        store.write(load, "top_selling_suppliers", marts.top_selling_suppliers(totals, inputs["supplier_sku_lookup"], 10))
         _after(after_step, "top_selling_suppliers")
     except Exception:
         store.reject(load, "failed")
         raise
-    store.publish(load)
-    return store.read("top_selling_suppliers")
+
+
+def try_marts(store: LoadStore, change: Callable[[dict[str, DataFrame]], dict[str, DataFrame]],
+              complete: enrich.Completion = enrich.keyword_tags, **tag_options) -> Load:
+    """Build the marts from the published inputs as ``change`` alters them, without publishing anything.
+
+    The trial is recorded under a load id of its own, by which its tables can be read and
+    queried; readers of published tables don't see it.  Descriptions that have
+    a stored answer are not sent to the model again.
+    """
+    load = store.begin()
+    _write_marts(store, load, change({t: store.read(t) for t in MART_INPUTS}), complete=complete, **tag_options)
+    store.reject(load, "trial")
+    return load
+
+
+def rows_once(*tables: str) -> Callable[[dict[str, DataFrame]], dict[str, DataFrame]]:
+    """A change for :func:`try_marts`: repeated rows of ``tables`` count once."""
+    return lambda inputs: {name: df.distinct() if name in tables else df for name, df in inputs.items()}
+
+
+def compare_top_suppliers(store: LoadStore, trial: Load) -> DataFrame:
+    """Suppliers among the top of the published or the trial marts, with rank and revenue in both."""
+    def places(suppliers: DataFrame, side: str) -> DataFrame:
+        # The mart holds few rows, so numbering them in one task is safe.
+        best = Window.orderBy(*revenue_first("total_supplier_revenue", ["supplier_name"]))
+        return suppliers.select(F.col("supplier_name").alias(f"_{side}"), F.row_number().over(best).cast("bigint").alias(
+            f"{side}_rank"), F.col("total_supplier_revenue").alias(f"{side}_revenue"))
+
+    published = places(store.read("top_selling_suppliers"), "published")
+    tried = places(store.read_load("top_selling_suppliers", trial.load_id), "trial")
+    # A null name is a supplier too, so coalesce() finds the name on whichever side has one.
+    return published.join(tried, F.col("_published").eqNullSafe(F.col("_trial")), "full").select(
+        F.coalesce("_published", "_trial").alias("supplier_name"), "published_rank", "published_revenue", "trial_rank",
+        "trial_revenue")
 
 
 def _after(hook, step):

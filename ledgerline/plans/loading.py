@@ -12,9 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import TOTAL
 from ledgerline.functions.prompt import PROMPT_HEAD, PROMPT_TAIL
 from ledgerline.operators import compare, enrich, marts, quality, suppliers
-from ledgerline.plans import flows, models, tagging
+from ledgerline.plans import backlog, erasure, flows, models, tagging
 from ledgerline.plans.loads import LoadError, LoadStore
 from ledgerline.session import work_dir
 from ledgerline.sources import landing
@@ -152,6 +153,42 @@ def compare_loads(spark: SparkSession, root: str) -> DataFrame:
         store.read_load(LINE_ITEMS, old.load_id), store.read_load(LINE_ITEMS, new.load_id), quality.LINE_ID)
 
 
+def catch_up_daily_files(spark: SparkSession, root: str) -> DataFrame:
+    """Add every daily file of line items to a published table that starts empty; report what became of each file."""
+    store = _store(spark, "catch_up_daily_files")
+    backlog.add_daily_files(store, read_table(spark, root, LINE_ITEMS))
+    return store.increments(backlog.FILES, backlog.FILES_SCHEMA)
+
+
+#: Loads from which accounts are erased, with the time before which their line items arrived.
+KEPT_LOADS = {"superseded": "2024-04-01 00:00:00", "current": "2024-10-01 00:00:00", "rejected": None}
+ERASED_COUNTRY = "DE"
+
+
+def erase_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a superseded, a current and a rejected load; erase one country's accounts from all; report each load."""
+    store = _store(spark, "erase_accounts")
+    store.ensure_namespace()
+    tables, names = _inputs(spark, root), {}
+    for name, end in KEPT_LOADS.items():
+        items = tables[LINE_ITEMS]
+        load = store.stage({**tables, LINE_ITEMS: items.where(
+            F.col("received_at") < F.lit(end).cast("timestamp_ntz")) if end else items})
+        names[load.load_id] = name
+        if name == "rejected":
+            store.reject(load)
+        else:
+            store.publish(load)
+    report = erasure.erase_accounts(store, tables["account"].where(F.col("country_code") == ERASED_COUNTRY))
+    rows = []
+    for load in report.loads:
+        items = store.read_load(LINE_ITEMS, load.load_id).agg(F.count(F.lit(1)), F.sum("line_total").cast(TOTAL)).first()
+        rows.append((names[load.was], store.read_load("account", load.load_id).count(), load.erased["account"],
+                     load.erased[LINE_ITEMS], *items))
+    return spark.createDataFrame(rows, "load_name string, account_rows bigint, erased_account_rows bigint, "
+                                       f"cleared_lines bigint, line_rows bigint, revenue {TOTAL}")
+
+
 def top_selling_products(spark: SparkSession, root: str) -> DataFrame:
     """Write units and revenue of every product group with sales as a table and return what was stored."""
     store = _store(spark, "top_selling_products")
@@ -239,6 +276,16 @@ def staging_to_marts(spark: SparkSession, root: str) -> DataFrame:
     return flows.staging_to_marts(store, **_mart_options())
 
 
+def try_changed_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts, try them with repeated catalog and lookup rows counted once, and compare the top suppliers."""
+    store = _store(spark, "try_changed_marts")
+    _publish_inputs(store, _inputs(spark, root))
+    flows.staging_to_marts(store, **_mart_options())
+    options = {"complete": enrich.keyword_tags, "partitions": TAG_PARTITIONS, "threads": TAG_THREADS}
+    trial = flows.try_marts(store, flows.rows_once("product_data", "supplier_sku_lookup"), **options)
+    return flows.compare_top_suppliers(store, trial)
+
+
 def end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """Audited load then marts; a rejected load builds nothing, logs the failed checks and returns no rows."""
     store = _store(spark, "end_to_end")
@@ -343,6 +390,48 @@ transaction_line_item AS (SELECT * FROM whole WHERE transaction_line_item_id IN
 SELECT * FROM ({marts.TOP_SELLING_SUPPLIERS_SQL})
 """
 
+TRY_CHANGED_MARTS_SQL = f"""
+WITH published AS (SELECT *, row_number() OVER (ORDER BY total_supplier_revenue DESC NULLS LAST, supplier_name NULLS LAST) AS place
+                   FROM ({marts.TOP_SELLING_SUPPLIERS_SQL})),
+trial AS (WITH product_data AS (SELECT DISTINCT * FROM main.product_data),
+               supplier_sku_lookup AS (SELECT DISTINCT * FROM main.supplier_sku_lookup)
+          SELECT *, row_number() OVER (ORDER BY total_supplier_revenue DESC NULLS LAST, supplier_name NULLS LAST) AS place
+          FROM ({marts.TOP_SELLING_SUPPLIERS_SQL}))
+SELECT coalesce(p.supplier_name, t.supplier_name) AS supplier_name, p.place AS published_rank,
+       p.total_supplier_revenue AS published_revenue, t.place AS trial_rank, t.total_supplier_revenue AS trial_revenue
+FROM published p FULL JOIN trial t ON p.supplier_name IS NOT DISTINCT FROM t.supplier_name
+"""
+
+ERASE_ACCOUNTS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS load_name, (SELECT count(*) FROM account WHERE account_id IS NULL OR account_id NOT IN (SELECT * FROM e)) AS account_rows,
+       (SELECT count(*) FROM account WHERE account_id IN (SELECT * FROM e)) AS erased_account_rows,
+       count(*) FILTER (account_id IN (SELECT * FROM e)) AS cleared_lines, count(*) AS line_rows,
+       sum(line_total)::DECIMAL(28,4) AS revenue
+FROM {LINE_ITEMS} WHERE {f"received_at < TIMESTAMP '{end}'" if end else "true"}
+""" for name, end in KEPT_LOADS.items())
+ERASE_ACCOUNTS_SQL = (f"WITH e AS (SELECT account_id FROM account WHERE country_code = '{ERASED_COUNTRY}' AND account_id IS NOT NULL) "
+                      + ERASE_ACCOUNTS_SQL)
+
+CATCH_UP_DAILY_FILES_SQL = f"""
+WITH v AS (SELECT source_file, {quality.LINE_ID} AS id, line_total, row(
+               {", ".join(c for c in INPUT_COLUMNS[LINE_ITEMS] if c not in (quality.LINE_ID, *backlog.DELIVERY))}) AS content
+           FROM {LINE_ITEMS} WHERE line_total IS NOT NULL AND {quality.LINE_ID} IS NOT NULL),
+f AS (SELECT id, min(source_file) AS source_file FROM (
+          SELECT id, source_file FROM v GROUP BY ALL HAVING count(DISTINCT content) = 1) GROUP BY id),
+p AS (SELECT DISTINCT v.* FROM v JOIN f ON v.id = f.id AND v.source_file = f.source_file),
+q AS (SELECT v.source_file FROM v LEFT JOIN p ON v.id = p.id
+      WHERE p.id IS NULL OR v.source_file < p.source_file OR v.content IS DISTINCT FROM p.content
+      UNION ALL SELECT source_file FROM {LINE_ITEMS} WHERE line_total IS NULL OR {quality.LINE_ID} IS NULL),
+n AS (SELECT source_file, count(*) AS n, coalesce(any_value(published), 0) AS published, coalesce(any_value(amount), 0) AS amount,
+             coalesce(any_value(quarantined), 0) AS quarantined
+      FROM {LINE_ITEMS} LEFT JOIN (SELECT source_file, count(*) AS published, sum(line_total) AS amount FROM p GROUP BY 1) USING (source_file)
+      LEFT JOIN (SELECT source_file, count(*) AS quarantined FROM q GROUP BY 1) USING (source_file) GROUP BY 1)
+SELECT source_file, n AS file_rows, published AS published_rows, n - published - quarantined AS repeated_rows,
+       quarantined AS quarantined_rows, (sum(published) OVER (ORDER BY source_file))::BIGINT AS table_rows,
+       (sum(amount) OVER (ORDER BY source_file))::DECIMAL(38,4) AS table_revenue
+FROM n
+"""
+
 COMPARE_LOADS_SQL = compare.compare_versions_sql(
     f"SELECT * FROM {LINE_ITEMS} WHERE received_at < TIMESTAMP '{OLD_LOAD_ENDS}'",
     f"SELECT * FROM {LINE_ITEMS} WHERE received_at >= TIMESTAMP '{NEW_LOAD_BEGINS}'",
