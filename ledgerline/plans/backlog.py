@@ -26,8 +26,9 @@ def sort_out(items: DataFrame, published: DataFrame) -> tuple[DataFrame, DataFra
     other.  Rows that contradict the published one, or each other, are quarantined, as are
     those without an id or amount.  What is in neither result repeats a published row.
 
-    All files are taken at once.  Every id is reduced to its smallest and largest content per file,
-    which are equal if all its rows are copies; so no group of rows is gathered, however often an id occurs.
+    All files are taken at once.  A row whose id occurs nowhere else is published as it is.  Every other id is
+    reduced to its smallest and largest content per file, which are equal if all its rows are copies; so no
+    group of rows is gathered, however often an id occurs, and most rows are never compared.
     """
     content = F.struct(*[c for c in items.columns if c not in (LINE_ID, *DELIVERY)])
     no_total, no_id = F.col("line_total").isNull(), F.col(LINE_ID).isNull()
@@ -35,8 +36,12 @@ def sort_out(items: DataFrame, published: DataFrame) -> tuple[DataFrame, DataFra
     def rows(df: DataFrame, new: int) -> DataFrame:
         return df.withColumns({"_file": F.struct(F.lit(new).alias("new"), F.col("source_file").alias("name")), "_content": content})
 
-    valid = rows(items.where(~no_total & ~no_id), 1)
-    earlier = rows(published.join(valid.select(LINE_ID).distinct(), LINE_ID, "left_semi").select(*items.columns), 0)
+    complete = items.where(~no_total & ~no_id)
+    several = reliable_checkpoint(complete.select(LINE_ID).unionByName(published.select(LINE_ID)).groupBy(LINE_ID).count().where(
+        "count > 1").select(LINE_ID))
+    single = complete.join(several, LINE_ID, "left_anti").select(*items.columns)
+    valid = rows(reliable_checkpoint(complete.join(several, LINE_ID, "left_semi").select(*items.columns)), 1)
+    earlier = rows(published.join(several, LINE_ID, "left_semi").select(*items.columns), 0)
     per_file = valid.unionByName(earlier).groupBy(LINE_ID, "_file").agg(
         F.min("_content").alias("low"), F.max("_content").alias("high"), F.min("received_at").alias("received_at"))
     first = F.min(F.when(F.col("low").eqNullSafe(F.col("high")), F.struct("_file", "received_at", F.col("low").alias("content"))))
@@ -51,7 +56,7 @@ def sort_out(items: DataFrame, published: DataFrame) -> tuple[DataFrame, DataFra
         *items.columns, F.lit("conflicting_id").alias("reason"))
     incomplete = items.where(no_total | no_id).withColumn(
         "reason", F.when(no_total, F.lit("null_line_total")).otherwise(F.lit("null_id")))
-    return clean, incomplete.unionByName(conflicting)
+    return single.unionByName(clean), incomplete.unionByName(conflicting)
 
 
 def _file_report(items: DataFrame, clean: DataFrame, quarantine: DataFrame, before: tuple) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import audit
 from ledgerline.plans import backlog, erasure, flows
 from ledgerline.plans.loads import LoadError, LoadStore
+from ledgerline.session import ensure_checkpoint_dir
 from tests.fixtures import ITEM_COLUMNS, frames
 
 ACCOUNT_COLUMNS = "account_id bigint, account_name string, segment string, country_code string, created_at timestamp_ntz"
@@ -147,3 +149,23 @@ def test_daily_files_added_at_once_or_in_runs_equal_adding_them_in_turn(spark, s
         quarantine = spark.read.parquet(*[store.table_dir(backlog.QUARANTINE, i) for i in store.load_ids()
                                           if store.load_tables(i, "published")])
         assert quarantine.count() == sum(r[3] for r in report.values())
+
+
+def test_lines_whose_id_occurs_once_are_published_without_storing_them_in_between(spark, scratch):
+    # Invented accounts: long random digits, so that stored rows would be seen in the checkpoint's size.
+    items = spark.range(4000).select(
+        F.concat(F.lit("L"), F.col("id")).alias("transaction_line_item_id"),
+        F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(f"-{i}")), 512) for i in range(8)]).alias("account"),
+        F.lit(1).cast("decimal(18,4)").alias("line_total"), F.lit("a.csv").alias("source_file"),
+        F.lit("2024-01-01").cast("timestamp_ntz").alias("received_at"))
+    items.write.parquet(f"{scratch}/items")
+    items = spark.read.parquet(f"{scratch}/items")
+
+    def stored():
+        folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+        return sum(p.stat().st_size for p in folder.rglob("part-*"))
+
+    before = stored()
+    clean, quarantine = backlog.sort_out(items.unionByName(items.limit(1)), items.limit(0))
+    assert stored() - before < 400_000  # all rows take 4 MB
+    assert clean.count() == 4000 and quarantine.isEmpty()
