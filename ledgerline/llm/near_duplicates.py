@@ -184,78 +184,96 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
 
 
 class _Block:
-    """Shingle sets of many documents, looked up by shingle."""
-
-    def __init__(self, ids: np.ndarray, shingles: pa.ListArray):
-        order = np.argsort(ids)
-        self.ids = ids[order]
-        flat, ends = shingles.flatten().to_numpy().view(np.uint64), np.cumsum(shingles.value_lengths().to_numpy())
-        self.sets = [flat[a:b] for a, b in zip(np.concatenate([[0], ends[:-1]])[order], ends[order])]
-        self.sizes = np.array([len(s) for s in self.sets])
-        self.sketches = np.full((len(ids), SKETCH), np.iinfo(np.uint64).max)
-        for row, s in zip(self.sketches, self.sets):
-            row[: len(s)] = s[:SKETCH]
-        self.values, self.rows = self._index(self.sets)
-        self.retained, self.retained_rows = self._index([s[:SKETCH] for s in self.sets])
+    """Shingle sets of many documents, looked up by their rarest shingles.
+
+    Two sets that are ``percent`` % similar share a shingle among the rarest of both,
+    if each leaves out no more than a similar set must share.  In a block of copies the
+    shingles that a document has for itself come first, so it meets only those
+    that changed alike, not every copy of the same original.
+    """
+
+    def __init__(self, shingles: pa.ListArray, percent: int):
+        self.percent = percent
+        self.sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        _, numbers, counts = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        by_count = np.argsort(counts, kind="stable")
+        rank = np.empty_like(by_count)
+        rank[by_count] = np.arange(len(counts))
+        rows = np.arange(len(self.sizes))
+        # Shingles are numbered from the rarest on, and so each document lists its own.
+        self.numbers = np.sort(np.repeat(rows << 32, self.sizes) | rank[numbers]) & 0xFFFFFFFF
+        self.center = int(np.argmax(np.add.reduceat(counts[by_count][self.numbers], self.starts) / self.sizes))
+        self.marks = np.zeros(len(counts), dtype=bool)
+        self.rare = self.sizes - -(-self.sizes * percent // 100) + 1
+        entries = self.numbers[self._stretches(self.starts, self.rare)]
+        by_number = np.argsort(entries, kind="stable")
+        self.holders = np.repeat(rows, self.rare)[by_number]
+        self.left = -self._stretches(-self.sizes, self.rare)[by_number]  # shingles of the holder from this one on
+        self.held = np.bincount(entries, minlength=len(counts))
+        self.held_starts = np.cumsum(self.held) - self.held
 
     @staticmethod
-    def _index(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        values = np.concatenate(sets)
-        order = np.argsort(values, kind="stable")
-        return values[order], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
-
-    def _shared(self, values: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """How many of the wanted hashes each document holds."""
-        low, high = np.searchsorted(values, wanted), np.searchsorted(values, wanted, side="right")
-        n = high - low
-        at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.bincount(rows[at], minlength=len(self.ids))
-
-    def similar(self, own: np.ndarray, percent: int) -> np.ndarray:
-        """Rows of the documents whose Jaccard index with the set ``own`` is ``percent`` % or more."""
-        sketch, p = own[:SKETCH], percent / 100
-        both = self._shared(self.retained, self.retained_rows, sketch)
-        rows = np.flatnonzero(both)
-        # Up to the smaller of the two largest retained hashes, both sketches are complete: the sketch of the union.
-        last = np.minimum(self.sketches[rows, np.minimum(self.sizes[rows], SKETCH) - 1], sketch[-1])
-        union = np.searchsorted(sketch, last, side="right") + (self.sketches[rows] <= last[:, None]).sum(axis=1) - both[rows]
-        rows = rows[both[rows] / union >= p - 5 * np.sqrt(p * (1 - p) / np.minimum(union, SKETCH))]
-        if not len(rows):
-            return rows
-        shared = self._shared(self.values, self.rows, own)[rows]
-        return rows[shared * 100 >= (len(own) + self.sizes[rows] - shared) * percent]
+    def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The positions of all given stretches, one after the other."""
+        return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+    def _similar(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of the rows ``others`` whose Jaccard index with ``row`` is ``percent`` % or more."""
+        own, sizes = self.numbers[self.starts[row]: self.starts[row] + self.sizes[row]], self.sizes[others]
+        fits = (sizes * 100 >= len(own) * self.percent) & (len(own) * 100 >= sizes * self.percent)
+        others, sizes = others[fits], sizes[fits]
+        if not len(others):
+            return others
+        self.marks[own] = True
+        shared = np.add.reduceat(self.marks[self.numbers[self._stretches(self.starts[others], sizes)]],
+                                 np.cumsum(sizes) - sizes, dtype=np.int64)
+        self.marks[own] = False
+        return others[shared * 100 >= (len(own) + sizes - shared) * self.percent]
+
+    def _partners(self, row: int) -> np.ndarray:
+        """Rows that may be similar to ``row``, the likeliest first.
+
+        Two sets share nothing before the first of their common shingles, which limits their overlap.
+        """
+        size, rare = self.sizes[row], self.rare[row]
+        rarest = self.numbers[self.starts[row]: self.starts[row] + rare]
+        at = self._stretches(self.held_starts[rarest], self.held[rarest])
+        met, first, times = np.unique(self.holders[at], return_index=True, return_counts=True)
+        most = np.minimum(np.repeat(size - np.arange(rare), self.held[rarest])[first], self.left[at[first]])
+        likely = most * 100 >= (size + self.sizes[met] - most) * self.percent
+        return met[likely][np.argsort(-times[likely], kind="stable")]
+
+    def groups(self) -> np.ndarray:
+        """For each row one row of its component.
+
+        The most typical document is compared with all.  Those like it are connected
+        by that, so only the others look for further partners, outside their component.
+        """
+        group = np.arange(len(self.sizes))
+        group[self._similar(self.center, group)] = self.center
+        for row in np.flatnonzero(group != self.center).tolist():
+            met, some = self._partners(row), 8
+            while len(met := met[group[met] != group[row]]):  # one link to a component is enough
+                similar, met, some = self._similar(row, met[:some]), met[some:], some * 2
+                if len(similar):
+                    group[np.isin(group, group[similar])] = group[row]
+        return group
 
 
 def _compare(block: pa.Table, percent: int) -> pa.Table:
-    """Links between the documents of one block, or of two (``side`` 0 and 1), as few as connect them alike."""
-    def part(side: int) -> _Block | None:
-        rows = block.filter(pa.compute.equal(block["side"], side)).combine_chunks()
-        return _Block(rows["id"].to_numpy(), rows["shingles"].combine_chunks()) if rows.num_rows else None
-
-    left, right = part(0), part(1)
-    ids = np.concatenate([b.ids for b in (left, right) if b is not None])
-    above = list(range(len(ids)))  # towards the smallest row of a component
-
-    def top(row: int) -> int:
-        while above[row] != row:
-            above[row] = row = above[above[row]]
-        return row
-
-    others, shift = (left, 0) if right is None else (right, len(left.ids) if left else 0)
-    for row, own in enumerate(left.sets if left else []):
-        for other in others.similar(own, percent).tolist():
-            a, b = top(row), top(other + shift)
-            above[max(a, b)] = min(a, b)
-    tops = np.array([top(row) for row in range(len(ids))])
-    linked = tops != np.arange(len(ids))
-    return pa.table({"a": ids[linked], "b": ids[tops[linked]]})
+    """Links between the documents of one block or two, as few as connect them alike."""
+    ids = block["id"].to_numpy()
+    group = _Block(block["shingles"].combine_chunks(), percent).groups()
+    linked = group != np.arange(len(ids))
+    return pa.table({"a": ids[linked], "b": ids[group[linked]]})
 
 
 def _links(sets: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
     """Links that connect similar documents (``id``, ``shingles``) within regions (``id``, ``component``).
 
     Small regions share a block.  Larger ones are dealt over several, and each pair
-    of their blocks is compared, so no task holds more than two blocks.
+    of their blocks is compared together, so no task holds more than two blocks.
     """
     sized = kept(sets.join(regions, "id").withColumn("n", F.size("shingles")), "region-sets")
     weights = sized.groupBy("component").agg(F.sum("n").alias("weight"))
@@ -267,10 +285,10 @@ def _links(sets: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
             -1 - F.pmod(F.xxhash64("component"), F.lit(bundles))).alias("region"),
         F.pmod(F.xxhash64("id"), F.col("blocks")).alias("own"))
     paired = dealt.select(
-        "id", "shingles", "region", "own", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+        "id", "shingles", "region", "blocks", "own",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")).where("blocks = 1 OR own != other")
     return paired.select(
-        "id", "shingles", "region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        (F.col("own") > F.col("other")).cast("int").alias("side")
+        "id", "shingles", "region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     ).groupBy("region", "low", "high").applyInArrow(lambda block: _compare(block, percent), "a bigint, b bigint")
 
 

@@ -106,6 +106,25 @@ def test_near_duplicates_equal_the_comparison_of_all_pairs(spark, monkeypatch, s
     assert [got[i].kept for i in range(len(texts))] == [i == e for i, e in enumerate(expected)]
 
 
+def test_work_on_many_copies_of_one_text_grows_with_their_number(monkeypatch):
+    compared = []
+    similar = near_duplicates._Block._similar
+    monkeypatch.setattr(near_duplicates._Block, "_similar",
+                        lambda self, row, others: compared.append(len(others)) or similar(self, row, others))
+    rng = np.random.default_rng(5)
+    original, sets = np.arange(400), []
+    for copy in range(900):  # a third differs in so many shingles that it is like no other copy
+        changed = original.copy()
+        n = 60 if copy % 3 == 0 else 8
+        changed[rng.choice(400, n, replace=False)] = 1000 * (copy + 1) + np.arange(n)
+        sets.append(np.sort(changed))
+    block = pa.table({"id": np.arange(900), "shingles": pa.array(sets, pa.list_(pa.int64()))})
+    links = near_duplicates._compare(block, 85)
+    assert set(links["a"].to_pylist()) | set(links["b"].to_pylist()) == {i for i in range(900) if i % 3}
+    assert len(set(links["b"].to_pylist())) == 1
+    assert sum(compared) < 5 * 900
+
+
 def test_near_copies_of_texts_pieced_together_from_many_others(spark):
     rng = np.random.default_rng(3)
     texts, collages = [], []
