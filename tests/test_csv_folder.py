@@ -67,6 +67,25 @@ def test_only_files_with_breaks_inside_fields_need_one_task(spark, scratch):
     assert {t for t, path in files.items() if csv_folder.breaks_in_fields(spark, path)} == {"product_data"}
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("stray", [False, True])
+def test_a_file_with_breaks_inside_fields_is_read_by_several_tasks(spark, scratch, end, stray):
+    rows = [[f"name {i}", "" if i % 5 else 'a, "b"\n\n"c"', "\n" * (i % 4) + f"text {i}"] for i in range(60)]
+    path = os.path.join(scratch, "categories.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        text = [",".join('"' + value.replace('"', '""').replace("\n", end) + '"' for value in row) for row in rows]
+        out.write(end.join(["description,category_name,department", *text, *['6" nails,,'] * stray, "", ""]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")  # so that records lie across the parts of the file
+    try:
+        read = csv_folder.read_csv(spark, path, "product_category")
+        got = [[r.description, r.category_name or "", r.department or ""] for r in read.where("not _malformed").collect()]
+        assert sorted(got) == sorted(rows + [['6" nails', "", ""]] * stray)
+        assert stray or read.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 @pytest.mark.parametrize("change", [
     {"account": FILES["account"] + "x,Bolt,,DE,\n"}, {"account": FILES["account"] + "2,Bolt\n"},
     {"account": FILES["account"].replace("segment", "sector")}, {"undeclared": "a\n1\n"}])
